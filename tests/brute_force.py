@@ -117,3 +117,96 @@ def daily_totals(rows):
         key = (obj["store_id"], utc_date(r["timestamp"]))
         totals[key] += sum(float(i["total_price_paid"]) for i in obj["items"])
     return dict(totals)
+
+
+def flatten_items(rows):
+    out = {}
+    for r, obj in usable(rows):
+        for pos, item in enumerate(obj["items"]):
+            out[(r["topic"], r["partition"], r["offset"], pos)] = (
+                obj["store_id"],
+                float(item["total_price_paid"]),
+            )
+    return out
+
+
+def receipt_totals(rows):
+    return {
+        (r["topic"], r["partition"], r["offset"]): (
+            obj["store_id"],
+            sum(float(i["total_price_paid"]) for i in obj["items"]),
+        )
+        for r, obj in usable(rows)
+    }
+
+
+def partition_store_totals(rows):
+    totals = defaultdict(float)
+    for r, obj in usable(rows):
+        key = (r["topic"], r["partition"], obj["store_id"], utc_date(r["timestamp"]))
+        totals[key] += sum(float(i["total_price_paid"]) for i in obj["items"])
+    return dict(totals)
+
+
+def store_totals_by_topic(rows):
+    totals = {}
+    for r, obj in usable(rows):
+        for item in obj["items"]:
+            key = (r["topic"], obj["store_id"])
+            totals[key] = totals.get(key, 0.0) + float(item["total_price_paid"])
+    return totals
+
+
+def store_day_receipt_counts(rows):
+    counts = {}
+    for r, obj in usable(rows):
+        key = (obj["store_id"], utc_date(r["timestamp"]))
+        c = counts.setdefault(key, [0, 0, 0])
+        c[0] += 1
+        c[1] += len(obj["items"])
+        c[2] += 1 if not obj["items"] else 0
+    return {k: tuple(v) for k, v in counts.items()}
+
+
+def batch_write_counts(rows):
+    keys = defaultdict(set)
+    for r, obj in usable(rows):
+        keys[(r["topic"], r["partition"])].add((obj["store_id"], utc_date(r["timestamp"])))
+    return {k: len(v) for k, v in keys.items()}
+
+
+def item_sales_totals(rows):
+    out = {}
+    for r, obj in fully_valid(rows):
+        seen = set()
+        for item in obj["items"]:
+            u = out.setdefault(item["item_id"], [0, 0.0, 0])
+            u[0] += item["quantity"]
+            u[1] += float(item["total_price_paid"])
+            if item["item_id"] not in seen:
+                u[2] += 1
+                seen.add(item["item_id"])
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def customer_spend(rows):
+    out = {}
+    for r, obj in fully_valid(rows):
+        if obj["customer_id"] == 0:
+            continue
+        c = out.setdefault(obj["customer_id"], [0, 0.0])
+        c[0] += 1
+        c[1] += sum(float(i["total_price_paid"]) for i in obj["items"])
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def decoded_receipts(rows):
+    return {
+        (r["topic"], r["partition"], r["offset"]): (
+            obj["store_id"],
+            obj["customer_id"],
+            obj["receipt_id"],
+            [(i["item_id"], i["quantity"], float(i["total_price_paid"])) for i in obj["items"]],
+        )
+        for r, obj in fully_valid(rows)
+    }
