@@ -210,3 +210,79 @@ def decoded_receipts(rows):
         )
         for r, obj in fully_valid(rows)
     }
+
+
+# -- exported receipts ------------------------------------------------------------
+
+import re
+
+_INT = re.compile(r"[+-]?[0-9]+")
+_DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _strip(text):
+    return None if text is None else text.strip(" \t")
+
+
+def coerce_whole(text, bounds):
+    t = _strip(text)
+    if t is None or not _INT.fullmatch(t):
+        return None
+    value = int(t)
+    return value if bounds[0] <= value <= bounds[1] else None
+
+
+def coerce_price(text):
+    t = _strip(text)
+    if t is None or not _DEC.fullmatch(t):
+        return None
+    value = float(t)
+    return value if math.isfinite(value) else None
+
+
+def exported_receipts(heads, lines):
+    """(store_id, receipt_id) -> (customer text, sold_at, sorted distinct lines)."""
+    receipts = {}
+    for h in heads:
+        receipts.setdefault((h["store_id"], h["receipt_id"]), h)
+    by_receipt = defaultdict(dict)
+    for ln in lines:
+        key = (ln["store_id"], ln["receipt_id"])
+        if key in receipts:
+            by_receipt[key].setdefault(ln["line_no"], ln)
+    return {
+        k: (h, [by_receipt[k][n] for n in sorted(by_receipt[k])]) for k, h in receipts.items()
+    }
+
+
+def export_reject_reason(head, lines):
+    if coerce_whole(head["customer_id"], INT64) is None:
+        return "bad_customer_id"
+    if any(ln["item_id"] is None for ln in lines):
+        return "missing_item_id"
+    if any(coerce_whole(ln["quantity"], INT32) is None for ln in lines):
+        return "bad_quantity"
+    if any(coerce_price(ln["total_price_paid"]) is None for ln in lines):
+        return "bad_price"
+    return None
+
+
+def publishable(heads, lines):
+    """(store_id, receipt_id) -> the receipt dict a valid export publishes."""
+    out = {}
+    for key, (head, lns) in exported_receipts(heads, lines).items():
+        if export_reject_reason(head, lns) is None:
+            out[key] = {
+                "store_id": key[0],
+                "customer_id": coerce_whole(head["customer_id"], INT64),
+                "receipt_id": key[1],
+                "items": [
+                    {
+                        "item_id": ln["item_id"],
+                        "quantity": coerce_whole(ln["quantity"], INT32),
+                        "total_price_paid": coerce_price(ln["total_price_paid"]),
+                    }
+                    for ln in lns
+                ],
+            }
+    return out
