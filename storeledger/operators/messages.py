@@ -27,6 +27,22 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_NAME)
 
 
+def spread_for_parsing(log: DataFrame) -> DataFrame:
+    """Spread a batch over all cores when its scan has fewer splits than cores.
+
+    Parsing JSON is the costly step, and it runs where the rows are read. A log
+    stored as many files already has a split per file and is left alone; a log
+    in a few large unsplittable row groups would otherwise be parsed by a few
+    tasks, so it is redistributed round-robin first.
+    """
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = False) -> DataFrame:
     """Parse each message once and name the first rule it breaks.
 
@@ -35,7 +51,7 @@ def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = Fal
     ``store_id`` and ``items`` always; ``customer_id`` and ``receipt_id`` at the
     ``full`` level. Fields of a message that fails are not meaningful.
     """
-    parsed = log.select(
+    parsed = spread_for_parsing(log).select(
         *MESSAGE_NAME,
         "timestamp",
         "value",
