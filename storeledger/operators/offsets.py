@@ -51,8 +51,8 @@ def stored_positions(stored_offsets: DataFrame, topics=DEFAULT_TOPICS) -> DataFr
     )
 
 
-def _with_position(log: DataFrame, stored_offsets: DataFrame, topics) -> DataFrame:
-    names = log.where(F.col("topic").isin(list(topics)))
+def _with_position(log: DataFrame, stored_offsets: DataFrame, topics, subscribed_only=True) -> DataFrame:
+    names = log.where(F.col("topic").isin(list(topics))) if subscribed_only else log
     stored = broadcast_if_bounded(stored_positions(stored_offsets, topics))
     return names.join(stored, ["topic", "partition"], "left")
 
@@ -78,7 +78,9 @@ def resume_from_offsets(log: DataFrame, stored_offsets: DataFrame, topics=DEFAUL
 
 def consumer_lag(log: DataFrame, stored_offsets: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     """End of log, stored position and unread message count per topic partition."""
-    positioned = _with_position(log.select(*MESSAGE_NAME), stored_offsets, topics)
+    positioned = _with_position(
+        log.select(*MESSAGE_NAME), stored_offsets, topics, subscribed_only=False
+    )
     return positioned.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("end_offset"),
         F.first("committed").alias("committed"),

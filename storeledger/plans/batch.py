@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import articles, audits, exports, messages, offsets, stored, totals
+from storeledger.session import fresh_folder
+from storeledger.sinks.journal import DailyTotalsJournal
 from storeledger.sources.tables import (
     read_heads,
     read_lines,
@@ -79,11 +81,16 @@ def invalid_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     return messages.invalid_message_counts(read_log(spark, folder))
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the totals jobs cannot use, with the first reason."""
-    return messages.quarantined_messages(read_log(spark, folder)).select(
-        "topic", "partition", "offset", "reason"
-    )
+def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Messages the totals jobs cannot use, with the first reason.
+
+    The whole log is committed as one batch into a daily-totals journal under
+    ``out``: unusable messages are written apart with their bytes and their
+    offsets count as consumed. Returns the quarantined names and reasons.
+    """
+    journal = DailyTotalsJournal(spark, out or fresh_folder(spark, "quarantine"))
+    journal.commit(read_log(spark, folder), batch_id=0)
+    return journal.quarantine().select("topic", "partition", "offset", "reason")
 
 
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +161,17 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored totals ---------------------------------------------------------------
 
 
-def additive_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The log's daily totals merged additively into the stored totals."""
-    return stored.additive_upsert(read_log(spark, folder), read_stored_totals(spark, folder))
+def additive_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The log's daily totals merged additively into the stored totals.
+
+    The stored totals are loaded into a daily-totals journal under ``out`` and
+    the whole log is committed as one batch, each source partition's rows
+    written in store and date order. Returns the merged totals.
+    """
+    journal = DailyTotalsJournal(spark, out or fresh_folder(spark, "upsert"))
+    journal.initialize(totals=read_stored_totals(spark, folder))
+    journal.commit(read_log(spark, folder), batch_id=0)
+    return journal.sales()
 
 
 def reconcile_stored_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ receipts. ``publish_and_read_back`` reads the topics back as one stream.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from storeledger.functions.json_codec import items_total
 from storeledger.operators import exports
 from storeledger.operators.messages import parse_messages
 from storeledger.schemas import MESSAGE_NAME
-from storeledger.session import scratch_root
+from storeledger.session import fresh_folder
 from storeledger.sinks.log_files import assign_dense_offsets, write_log_files
 from storeledger.sources.log_stream import read_log_stream
 from storeledger.sources.tables import read_heads, read_lines
@@ -31,10 +30,6 @@ DEFAULT_TOPIC = "sales_receipts"
 PARITY_TOPICS = {1: "sales_receipts", 0: "kiosk_receipts"}
 
 
-def _fresh_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def topic_folder(out: str, topic: str) -> str:
     return os.path.join(out, "topics", topic)
 
@@ -63,7 +58,7 @@ def publish(
 
 def publish_receipts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish every valid exported receipt to the receipt topic; return the messages."""
-    out = out or _fresh_folder(spark, "publish")
+    out = out or fresh_folder(spark, "publish")
     checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
     checked = checked.checkpoint(eager=True)
     publish(checked, out)
@@ -94,7 +89,7 @@ def publish_and_read_back(
     stream over both topic folders runs until it has read everything, into a
     Parquet sink (exactly once across restarts through its own log).
     """
-    out = out or _fresh_folder(spark, "publish-both")
+    out = out or fresh_folder(spark, "publish-both")
     checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
     checked = checked.checkpoint(eager=True)
     parity = F.pmod(F.col("store_id"), F.lit(2))

@@ -8,6 +8,9 @@ checkpoints, journals and staged files.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job in the library assumes. UTC keeps dates and timestamps
@@ -59,3 +62,8 @@ def scratch_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
     return value.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path under the shared checkpoint folder."""
+    return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -63,6 +63,31 @@ def running_item_totals(log_stream: DataFrame, dedupe: bool = True) -> DataFrame
     )
 
 
+def quarantined_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Unusable messages of a stream with their first reason and their bytes."""
+    checked = parse_messages(log_stream, "usable", keep_value=True).select(
+        *MESSAGE_NAME,
+        "timestamp",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    )
+    return _named_stream(checked, dedupe).where(F.col("reason").isNotNull())
+
+
+def start_quarantine(
+    log_stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Set unusable messages aside in a Parquet folder (exactly once, via the file sink log)."""
+    return (
+        quarantined_stream(log_stream)
+        .writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "30 seconds"}))
+        .start()
+    )
+
+
 def start_running_report(
     totals: DataFrame,
     checkpoint: str,
