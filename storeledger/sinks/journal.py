@@ -30,12 +30,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.operators.messages import distinct_messages, parse_messages
-from storeledger.operators.offsets import broadcast_if_bounded
+from storeledger.operators.offsets import BROADCAST_ROW_LIMIT
 from storeledger.operators.stored import null_propagating_sum, sales_for_date
 from storeledger.functions.json_codec import items_total
 from storeledger.schemas import DEFAULT_TOPICS, MESSAGE_NAME
@@ -84,6 +85,9 @@ class DailyTotalsJournal:
         self.topics = tuple(topics)
         self.write_partitions = write_partitions
         self._generation: int | None = None
+        # Stored next offsets of the subscribed topics, read from the sink once
+        # per run and advanced after every successful append.
+        self._positions: dict[tuple[str, int], int] | None = None
 
     # -- layout ---------------------------------------------------------------
     def _generations_path(self) -> str:
@@ -95,6 +99,10 @@ class DailyTotalsJournal:
     def _quarantine_path(self, generation: int) -> str:
         return os.path.join(self.root, "quarantine", f"generation={generation}")
 
+    def refresh(self) -> None:
+        """Forget cached positions; the next batch reads them from the sink again."""
+        self._positions = None
+
     def _write_generation(self, generation: int) -> None:
         # An empty write leaves a schema-only file, so the generation reads as an
         # empty table before its first commit.
@@ -107,6 +115,7 @@ class DailyTotalsJournal:
             "append"
         ).parquet(self._generations_path())
         self._generation = generation
+        self.refresh()
 
     def generation(self) -> int:
         """The current generation, creating generation 1 for a new journal."""
@@ -118,8 +127,9 @@ class DailyTotalsJournal:
                     .agg(F.max("generation"))
                     .first()[0]
                 )
-            except Exception as err:  # a new journal has no generations table yet
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            except AnalysisException as err:
+                # A new journal has no generations table yet.
+                if err.getCondition() != "PATH_NOT_FOUND":
                     raise
                 latest = None
             if latest is None:
@@ -205,6 +215,7 @@ class DailyTotalsJournal:
                 rows = rows.unionByName(extra)
             # Baseline totals carry no source partition; spread them by key.
             self._append(rows, by=("store_id", "date", "topic", "partition"))
+            self.refresh()
 
     def reset(self) -> None:
         """Truncate totals and offsets together by starting a new generation."""
@@ -218,16 +229,39 @@ class DailyTotalsJournal:
         self.initialize(state_totals, state_offsets)
 
     # -- the commit -----------------------------------------------------------
+    def stored_positions(self) -> dict[tuple[str, int], int]:
+        """Next offset per subscribed (topic, partition), as stored in the sink.
+
+        One row per topic partition, so it is small whatever the data volume; it
+        is read from the journal on the first batch of a run and kept current
+        after each commit, instead of re-reading a growing journal every batch.
+        """
+        if self._positions is None:
+            rows = (
+                self.offsets()
+                .where(F.col("topic").isin(list(self.topics)) & F.col("offset").isNotNull())
+                .collect()
+            )
+            self._positions = {(r["topic"], r["partition"]): r["offset"] for r in rows}
+        return self._positions
+
+    def _positions_frame(self, positions: dict[tuple[str, int], int]) -> DataFrame:
+        return self.spark.createDataFrame(
+            [(t, p, o) for (t, p), o in positions.items()],
+            "topic string, partition int, _stored long",
+        )
+
     def unread(self, batch: DataFrame) -> DataFrame:
         """Batch rows at or past the stored next offset of their (subscribed) partition."""
-        stored = (
-            self.offsets()
-            .where(F.col("topic").isin(list(self.topics)))
-            .select("topic", "partition", F.col("offset").alias("_stored"))
-        )
+        positions = self.stored_positions()
+        subscribed = batch.where(F.col("topic").isin(list(self.topics)))
+        if not positions:
+            return subscribed
+        stored = self._positions_frame(positions)
+        if len(positions) <= BROADCAST_ROW_LIMIT:
+            stored = F.broadcast(stored)
         return (
-            batch.where(F.col("topic").isin(list(self.topics)))
-            .join(broadcast_if_bounded(stored), ["topic", "partition"], "left")
+            subscribed.join(stored, ["topic", "partition"], "left")
             .where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored")))
             .drop("_stored")
         )
@@ -247,9 +281,14 @@ class DailyTotalsJournal:
             )
         )
 
-    @staticmethod
-    def journal_rows(decoded: DataFrame, batch_id: int) -> DataFrame:
-        """Deltas per (source partition, store, date) plus one offset row per partition."""
+    def journal_rows(
+        self, decoded: DataFrame, batch_id: int, advanced: dict | None = None
+    ) -> DataFrame:
+        """Deltas per (source partition, store, date) plus one offset row per partition.
+
+        ``advanced`` maps (topic, partition) to the next offset after this batch;
+        when omitted it is computed from ``decoded``.
+        """
         deltas = (
             decoded.where(F.col("reason").isNull())
             .groupBy("topic", "partition", "store_id", "date")
@@ -264,9 +303,16 @@ class DailyTotalsJournal:
             )
         )
         # Every read message advances its partition, usable or not.
-        positions = decoded.groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("next_offset")
-        ).select(
+        if advanced is None:
+            positions = decoded.groupBy("topic", "partition").agg(
+                (F.max("offset") + 1).alias("next_offset")
+            )
+        else:
+            positions = self.spark.createDataFrame(
+                [(t, p, o) for (t, p), o in advanced.items()],
+                "topic string, partition int, next_offset long",
+            )
+        positions = positions.select(
             "topic",
             "partition",
             "next_offset",
@@ -297,9 +343,22 @@ class DailyTotalsJournal:
         """Add a batch: quarantine unusable messages, then append totals with offsets."""
         decoded = self.decode_unread(batch).persist()
         try:
+            # New positions: one small row per topic partition read in this batch.
+            advanced = {
+                (r["topic"], r["partition"]): r["next_offset"]
+                for r in decoded.groupBy("topic", "partition")
+                .agg((F.max("offset") + 1).alias("next_offset"))
+                .collect()
+            }
             # Quarantine first: a replay may write a message again, and readers
             # collapse copies, so the journal append stays the commit point.
             self.write_quarantine(self.quarantine_rows(decoded, batch_id))
-            self.append_rows(self.journal_rows(decoded, batch_id))
+            self.append_rows(self.journal_rows(decoded, batch_id, advanced))
+        except BaseException:
+            self.refresh()
+            raise
         finally:
             decoded.unpersist()
+        positions = self.stored_positions()
+        for key, offset in advanced.items():
+            positions[key] = max(offset, positions.get(key, offset))

@@ -65,6 +65,8 @@ class DailyTotalsJob:
         trigger: dict | None = None,
         query_name: str | None = None,
     ) -> StreamingQuery:
+        # A run starts from the positions stored in the sink, never from memory.
+        self.journal.refresh()
         writer = (
             log_stream.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(self.process_batch)
