@@ -17,6 +17,7 @@ has no copies, so pass ``dedupe=False`` there.
 
 from __future__ import annotations
 
+import time
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -115,26 +116,35 @@ def start_running_report(
 class ReportTable:
     """A handler that appends each batch's report, tagged with its batch id, to a table.
 
-    Appends are keyed by batch id, so a batch replayed after a failure is written
-    again under the same id; readers take the last write of each batch.
+    Every write also carries its write time. A batch replayed after a failure is
+    written again; readers keep only the newest write of each batch, so a
+    replay never doubles a report and nothing has to be deleted.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, report: DataFrame, batch_id: int) -> None:
-        report.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            self.folder
-        )
+        report.select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(time.time_ns()).cast("long").alias("_written_ns"),
+            "*",
+        ).write.mode("append").parquet(self.folder)
 
     def reports(self, spark) -> DataFrame:
         """Every batch's report: batch_id plus the report columns."""
-        return spark.read.parquet(self.folder)
+        written = spark.read.parquet(self.folder)
+        newest = written.groupBy("batch_id").agg(F.max("_written_ns").alias("_newest"))
+        return (
+            written.join(newest, "batch_id")
+            .where(F.col("_written_ns") == F.col("_newest"))
+            .drop("_written_ns", "_newest")
+        )
 
     def last_report(self, spark) -> DataFrame:
         """The report of the newest batch, without the batch id."""
         reports = self.reports(spark)
-        newest = reports.agg(F.max("batch_id").alias("_newest"))
-        return reports.join(newest, reports["batch_id"] == newest["_newest"]).drop(
-            "batch_id", "_newest"
+        newest = reports.agg(F.max("batch_id").alias("_last"))
+        return reports.join(newest, reports["batch_id"] == newest["_last"]).drop(
+            "batch_id", "_last"
         )
