@@ -60,8 +60,12 @@ def late_messages(
     all earlier blocks. ``lateness_us`` is the difference in microseconds.
     """
     keys = ["topic", "partition", "_block"]
-    rows = log.select(*MESSAGE_NAME, "timestamp").withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block)).cast("long")
+    # Copies of a name are identical; collapsing them first (partially, on every
+    # task) keeps a message landed many times from crowding one block's task.
+    rows = (
+        log.groupBy(*MESSAGE_NAME)
+        .agg(F.max("timestamp").alias("timestamp"))
+        .withColumn("_block", F.floor(F.col("offset") / F.lit(block)).cast("long"))
     )
     lower = (
         Window.partitionBy(*keys)
@@ -84,10 +88,8 @@ def late_messages(
         "_prior", F.greatest("_prior", "_before")
     )
     lateness = F.unix_micros(F.col("_prior")) - F.unix_micros(F.col("timestamp"))
-    return (
-        stitched.where(lateness > F.lit(late_after_seconds * 1_000_000))
-        .select(*MESSAGE_NAME, "timestamp", lateness.alias("lateness_us"))
-        .dropDuplicates(MESSAGE_NAME)
+    return stitched.where(lateness > F.lit(late_after_seconds * 1_000_000)).select(
+        *MESSAGE_NAME, "timestamp", lateness.alias("lateness_us")
     )
 
 

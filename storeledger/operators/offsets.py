@@ -119,7 +119,9 @@ def offset_gaps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     ``gap_start`` is the first absent offset and ``gap_end`` the next present one.
     """
     keys = ["topic", "partition", "_block"]
-    offs = _blocks(log.select("topic", "partition", "offset"), block)
+    # Copies collapse before the windows (partially, on every task), so a message
+    # landed many times cannot crowd one block's task.
+    offs = _blocks(log.select("topic", "partition", "offset").distinct(), block)
     in_block = Window.partitionBy(*keys).orderBy("offset")
     nexts = offs.withColumn("_next", F.lead("offset").over(in_block))
     starts = offs.groupBy(*keys).agg(F.min("offset").alias("_start"))
