@@ -93,7 +93,7 @@ def late_messages(
     )
 
 
-# Reference SQL for DuckDB over the same tables, as a test of the jobs above.
+# Equivalent SQL for DuckDB over the same tables; tests compare the jobs above with it.
 DUPLICATE_LANDINGS_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies
 FROM receipt_log GROUP BY topic, "partition", "offset" HAVING count(*) >= 2

@@ -132,7 +132,7 @@ def encoded_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the same tables, as a test of the jobs above.
+# Equivalent SQL for DuckDB over the same tables; tests compare the jobs above with it.
 COERCE_RECEIPT_LINES_SQL = r"""
 WITH l AS (SELECT DISTINCT store_id, receipt_id, line_no, item_id,
                   regexp_replace(quantity, '^[ \t]+|[ \t]+$', '', 'g') AS q,

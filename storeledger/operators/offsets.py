@@ -142,7 +142,7 @@ def offset_gaps(log: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
-# Reference SQL for DuckDB over the same tables, as a test of the jobs above.
+# Equivalent SQL for DuckDB over the same tables; tests compare the jobs above with it.
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS until_offset,
        count(DISTINCT "offset") AS messages

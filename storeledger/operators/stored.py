@@ -66,7 +66,7 @@ def sales_for_date(stored: DataFrame, day: dt.date | str | Column | None = None)
     return stored.where(F.col("date") == target).select("store_id", "total_sales_price")
 
 
-# Reference SQL for DuckDB over the same tables, as a test of the job above.
+# Equivalent SQL for DuckDB over the same tables; tests compare the job above with it.
 SALES_FOR_DATE_SQL = """
 SELECT store_id, total_sales_price FROM store_day_totals WHERE "date" = DATE '2026-11-10'
 """
