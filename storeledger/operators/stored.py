@@ -67,6 +67,7 @@ def sales_for_date(stored: DataFrame, day: dt.date | str | Column | None = None)
 
 
 # Equivalent SQL for DuckDB over the same tables; tests compare the job above with it.
+# ``{day}`` is the report date, as YYYY-MM-DD.
 SALES_FOR_DATE_SQL = """
-SELECT store_id, total_sales_price FROM store_day_totals WHERE "date" = DATE '2026-11-10'
+SELECT store_id, total_sales_price FROM store_day_totals WHERE "date" = DATE '{day}'
 """

@@ -29,7 +29,7 @@ CASES = [
     ("late_messages", audits.LATE_MESSAGES_SQL, batch.late_messages),
     (
         "sales_for_date",
-        stored.SALES_FOR_DATE_SQL,
+        stored.SALES_FOR_DATE_SQL.format(day="2026-11-10"),
         lambda spark, folder: batch.sales_for_date(spark, folder, day="2026-11-10"),
     ),
     ("coerce_receipt_lines", exports.COERCE_RECEIPT_LINES_SQL, batch.coerce_receipt_lines),
