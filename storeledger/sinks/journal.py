@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +39,7 @@ from storeledger.operators.offsets import BROADCAST_ROW_LIMIT
 from storeledger.operators.stored import null_propagating_sum, sales_for_date
 from storeledger.functions.json_codec import items_total
 from storeledger.schemas import DEFAULT_TOPICS, MESSAGE_NAME
+from storeledger.sources.tables import read_parquet_or_empty
 
 JOURNAL_SCHEMA = T.StructType(
     [
@@ -104,13 +104,6 @@ class DailyTotalsJournal:
         self._positions = None
 
     def _write_generation(self, generation: int) -> None:
-        # An empty write leaves a schema-only file, so the generation reads as an
-        # empty table before its first commit.
-        empty = self.spark.createDataFrame([], JOURNAL_SCHEMA)
-        empty.write.mode("append").parquet(self._data_path(generation))
-        self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(
-            self._quarantine_path(generation)
-        )
         self.spark.createDataFrame([(generation,)], GENERATIONS_SCHEMA).write.mode(
             "append"
         ).parquet(self._generations_path())
@@ -118,29 +111,21 @@ class DailyTotalsJournal:
         self.refresh()
 
     def generation(self) -> int:
-        """The current generation, creating generation 1 for a new journal."""
+        """The current generation; a journal never reset is in generation 1."""
         if self._generation is None:
-            try:
-                latest = (
-                    self.spark.read.schema(GENERATIONS_SCHEMA)
-                    .parquet(self._generations_path())
-                    .agg(F.max("generation"))
-                    .first()[0]
-                )
-            except AnalysisException as err:
-                # A new journal has no generations table yet.
-                if err.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                latest = None
-            if latest is None:
-                self._write_generation(1)
-            else:
-                self._generation = int(latest)
+            latest = (
+                read_parquet_or_empty(self.spark, self._generations_path(), GENERATIONS_SCHEMA)
+                .agg(F.max("generation"))
+                .first()[0]
+            )
+            self._generation = 1 if latest is None else int(latest)
         return self._generation
 
     # -- reads ----------------------------------------------------------------
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(JOURNAL_SCHEMA).parquet(self._data_path(self.generation()))
+        return read_parquet_or_empty(
+            self.spark, self._data_path(self.generation()), JOURNAL_SCHEMA
+        )
 
     def sales(self) -> DataFrame:
         """Stored totals: store_id, date, total_sales_price."""
@@ -162,8 +147,8 @@ class DailyTotalsJournal:
 
     def quarantine(self) -> DataFrame:
         """Messages set aside as unusable, one row per message."""
-        q = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(
-            self._quarantine_path(self.generation())
+        q = read_parquet_or_empty(
+            self.spark, self._quarantine_path(self.generation()), QUARANTINE_SCHEMA
         )
         return distinct_messages(q)
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LOG = "receipt_log"
 HEADS = "receipt_heads"
@@ -44,3 +46,13 @@ def read_heads(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder read with a declared schema; an empty table if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
