@@ -23,3 +23,13 @@ def utc_date(ts: Column) -> Column:
 def today_in_session() -> Column:
     """Today's date in the session time zone."""
     return F.current_date()
+
+
+def processing_date() -> Column:
+    """The date a batch runs, in the session time zone.
+
+    Inside a micro-batch every row of the batch gets the same value; on a replay
+    of the batch the value is taken again, so totals keyed by it may move to the
+    replay's date.
+    """
+    return F.to_date(F.current_timestamp())

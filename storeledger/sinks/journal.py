@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,11 +79,18 @@ class DailyTotalsJournal:
         root: str,
         topics=DEFAULT_TOPICS,
         write_partitions: int | None = None,
+        sales_date: Column | None = None,
     ):
+        """``sales_date`` chooses the date a message counts on: by default the UTC
+        date of its timestamp; ``functions.dates.processing_date()`` counts it on
+        the day its batch runs instead."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.topics = tuple(topics)
         self.write_partitions = write_partitions
+        self.sales_date = sales_date
+        # Metrics of the last commit: store-and-date rows written, partitions advanced.
+        self.last_commit: dict = {}
         self._generation: int | None = None
         # Stored next offsets of the subscribed topics, read from the sink once
         # per run and advanced after every successful append.
@@ -163,9 +170,18 @@ class DailyTotalsJournal:
             if self.write_partitions
             else rows.repartition(*by)
         )
+        # Counted while writing, not by a second pass over the rows.
+        metrics = Observation("journal_commit")
         shuffled.sortWithinPartitions("topic", "partition", "store_id", "date").select(
             *JOURNAL_COLUMNS
+        ).observe(
+            metrics,
+            F.count_if(F.col("store_id").isNotNull()).alias("upserts"),
+            F.count_if(F.col("store_id").isNull() & F.col("topic").isNotNull()).alias(
+                "partitions"
+            ),
         ).write.mode("append").parquet(self._data_path(self.generation()))
+        self.last_commit = dict(metrics.get)
 
     def initialize(self, totals: DataFrame | None = None, offsets: DataFrame | None = None) -> None:
         """Load stored totals and offsets as the journal's starting state."""
@@ -254,11 +270,12 @@ class DailyTotalsJournal:
     def decode_unread(self, batch: DataFrame) -> DataFrame:
         """The unread part of a batch, one compact row per message with its reason."""
         fresh = self.unread(batch)
+        date = F.col("date") if self.sales_date is None else self.sales_date.alias("date")
         return distinct_messages(
             parse_messages(fresh, "usable", keep_value=True).select(
                 *MESSAGE_NAME,
                 "timestamp",
-                "date",
+                date,
                 "reason",
                 "store_id",
                 items_total(F.col("items")).alias("receipt_total"),
