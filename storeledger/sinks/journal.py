@@ -152,6 +152,18 @@ class DailyTotalsJournal:
             .agg(F.max("next_offset").alias("offset"))
         )
 
+    def batch_counts(self) -> DataFrame:
+        """Per committed batch: store-and-date rows written and source partitions advanced."""
+        return (
+            self.rows()
+            .where(F.col("batch_id") >= 0)
+            .groupBy("batch_id")
+            .agg(
+                F.count_if(F.col("store_id").isNotNull()).alias("upserts"),
+                F.count_if(F.col("store_id").isNull()).alias("partitions"),
+            )
+        )
+
     def quarantine(self) -> DataFrame:
         """Messages set aside as unusable, one row per message."""
         q = read_parquet_or_empty(
