@@ -13,14 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in the library assumes. UTC keeps dates and timestamps
-# independent of the machine; AQE re-plans joins and coalesces partitions at
-# runtime and splits skewed join partitions.
+# Settings the library is tuned for. UTC keeps reported dates independent of
+# the machine; AQE re-plans joins, coalesces shuffle partitions towards the
+# advisory size and splits skewed join partitions; RocksDB keeps streaming
+# state (running totals, name dedupe) off the JVM heap so it can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
