@@ -1 +1 @@
-"""Named jobs over a folder of tables: batch reports, publishing, and the stream jobs."""
+"""Named jobs over a folder of tables: batch reports and receipt publishing."""

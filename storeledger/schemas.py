@@ -57,21 +57,5 @@ OFFSETS = T.StructType(
     ]
 )
 
-# The exactly-once journal: one row per (source partition, store, date) delta,
-# plus one row per source partition carrying the next offset to read. Both kinds
-# of row for a source partition are written to the same file, so a file holds a
-# partition's totals and its new position together or not at all.
-JOURNAL = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("next_offset", T.LongType()),
-        T.StructField("store_id", T.IntegerType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("total_sales_price", T.DoubleType()),
-        T.StructField("is_baseline", T.BooleanType()),
-    ]
-)
-
 # Topics the jobs subscribe to by default.
 DEFAULT_TOPICS = ("sales_receipts", "kiosk_receipts")
