@@ -81,21 +81,30 @@ def batch_write_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _json_number(col: F.Column) -> F.Column:
+    return F.coalesce(col.cast("string"), F.lit("null"))
+
+
 def totals_json_report(totals: DataFrame) -> DataFrame:
     """A store-totals table as one JSON document, ordered by store, 2-space indented.
 
-    The totals are computed distributed; only the finished report - one entry
-    per store - is gathered into a single row, so use it for reports whose size
-    is the number of stores, not the number of messages.
+    Laid out as ``[``, one indented ``{"store_id": .., "total_sales_price": ..}``
+    object per store, ``]`` (``[]`` when there are none). The totals are computed
+    distributed; only the finished report - one entry per store - is gathered
+    into a single row, so use it for reports whose size is the number of stores,
+    not the number of messages.
     """
-    entries = F.sort_array(
-        F.collect_list(F.struct("store_id", "total_sales_price"))
+    entry = F.format_string(
+        '  {\n    "store_id": %s,\n    "total_sales_price": %s\n  }',
+        _json_number(F.col("store_id")),
+        _json_number(F.col("total_sales_price")),
     )
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("store_id"), entry.alias("text"))))
+    body = F.concat_ws(",\n", F.transform(ordered, lambda e: e["text"]))
     return totals.agg(
-        F.to_json(
-            F.coalesce(entries, F.array().cast("array<struct<store_id:int,total_sales_price:double>>")),
-            {"pretty": "true"},
-        ).alias("report")
+        F.when(F.count(F.lit(1)) == 0, F.lit("[]"))
+        .otherwise(F.concat(F.lit("[\n"), body, F.lit("\n]")))
+        .alias("report")
     )
 
 
