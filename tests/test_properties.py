@@ -83,3 +83,24 @@ def test_daily_totals_add_up_to_store_totals(spark, msgs):
     # Stores with only empty receipts have a 0.0 daily row but no store total.
     assert_keyed_close({k: v for k, v in by_store.items() if k in store}, store)
     assert all(v == 0.0 for k, v in by_store.items() if k not in store)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(msgs=messages, slices=st.integers(1, 4), files_per_batch=st.integers(1, 3))
+def test_daily_stream_any_split_equals_batch(spark, tmp_path_factory, msgs, slices, files_per_batch):
+    from storeledger.sinks.journal import DailyTotalsJournal
+    from storeledger.sinks.log_files import write_log_files
+    from storeledger.sources.log_stream import read_log_stream
+    from storeledger.streaming.daily import DailyTotalsJob
+
+    ws = str(tmp_path_factory.mktemp("split"))
+    log = _log(spark, msgs)
+    write_log_files(log, f"{ws}/log", slices=slices)
+    journal = DailyTotalsJournal(spark, f"{ws}/journal", topics=["t"])
+    stream = read_log_stream(spark, f"{ws}/log", max_files_per_trigger=files_per_batch)
+    DailyTotalsJob(journal).start(stream, f"{ws}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    cols = ["store_id", "date"]
+    assert_keyed_close(
+        keyed(journal.sales().collect(), cols, ["total_sales_price"]),
+        keyed(totals.daily_totals(log).collect(), cols, ["total_sales_price"]),
+    )

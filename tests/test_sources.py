@@ -19,6 +19,8 @@ def test_kafka_source_options():
     assert opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == "500"
     assert opts["kafka.group.id"] == "g"
+    # With no saved position a broker stream starts at the newest offsets.
+    assert kafka_source_options("broker:9092", ["a"])["startingOffsets"] == "latest"
     stored = kafka_source_options("broker:9092", ["a"], {"a": {0: 12, 1: 40}})
     assert json.loads(stored["startingOffsets"]) == {"a": {"0": 12, "1": 40}}
 
