@@ -134,10 +134,21 @@ def reason(value: Column, parsed: Column, level: str = "usable") -> Column:
     return out
 
 
-def items_total(items: Column) -> Column:
-    """Sum of the items' ``total_price_paid``; 0.0 for an empty array."""
+def items_total(items: Column, amount_type: str = "double") -> Column:
+    """Sum of the items' ``total_price_paid``; 0 for an empty array.
+
+    ``amount_type`` is the type prices are summed in: ``double`` (default, as
+    the prices arrive) or a decimal such as ``decimal(18,2)`` for sums exact to
+    the cent. Each step is cast back to the accumulator's type.
+    """
+    if amount_type == "double":
+        return F.aggregate(
+            items, F.lit(0.0).cast("double"), lambda acc, x: acc + x["total_price_paid"]
+        )
     return F.aggregate(
-        items, F.lit(0.0).cast("double"), lambda acc, x: acc + x["total_price_paid"]
+        items,
+        F.lit(0).cast(amount_type),
+        lambda acc, x: (acc + x["total_price_paid"].cast(amount_type)).cast(amount_type),
     )
 
 

@@ -83,17 +83,18 @@ def _named(df: DataFrame, keep: str) -> DataFrame:
     return named.where(cond)
 
 
-def usable_receipts(log: DataFrame) -> DataFrame:
+def usable_receipts(log: DataFrame, amount_type: str = "double") -> DataFrame:
     """Usable messages reduced to what the totals need, one row per name.
 
     Columns: topic, partition, offset, date, store_id, receipt_total, n_items.
+    ``receipt_total`` is summed in ``amount_type`` (see ``items_total``).
     """
     compact = parse_messages(log, "usable").select(
         *MESSAGE_NAME,
         "date",
         "reason",
         "store_id",
-        items_total(F.col("items")).alias("receipt_total"),
+        items_total(F.col("items"), amount_type).alias("receipt_total"),
         F.size("items").alias("n_items"),
     )
     return _named(compact, "ok").drop("reason")

@@ -7,6 +7,10 @@ large share of the sales costs no more than any other.
 
 Quantity is never applied: ``total_price_paid`` is already the line total.
 Negative and zero prices count; unusable messages add nothing.
+
+``amount_type`` (default ``double``) is the type prices are summed in; a
+decimal such as ``decimal(18,2)`` makes sums exact to the cent and independent
+of summation order. Results are returned as double either way.
 """
 
 from __future__ import annotations
@@ -17,45 +21,45 @@ from pyspark.sql import functions as F
 from storeledger.operators.messages import usable_receipts
 
 
-def store_totals(log: DataFrame) -> DataFrame:
+def store_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
     """Total sales per store. A store whose receipts have no items gets no row."""
     return (
-        usable_receipts(log)
+        usable_receipts(log, amount_type)
         .where(F.col("n_items") > 0)
         .groupBy("store_id")
-        .agg(F.sum("receipt_total").alias("total_sales_price"))
+        .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def daily_totals(log: DataFrame) -> DataFrame:
+def daily_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
     """Sales per store and UTC sales date; receipts without items make 0.0 rows."""
     return (
-        usable_receipts(log)
+        usable_receipts(log, amount_type)
         .groupBy("store_id", "date")
-        .agg(F.sum("receipt_total").alias("total_sales_price"))
+        .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def partition_store_totals(log: DataFrame) -> DataFrame:
+def partition_store_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
     """Partial daily totals per source partition and store.
 
     This is the unit the exactly-once commit writes: each source partition's
     totals travel with that partition's offset.
     """
     return (
-        usable_receipts(log)
+        usable_receipts(log, amount_type)
         .groupBy("topic", "partition", "store_id", "date")
-        .agg(F.sum("receipt_total").alias("total_sales_price"))
+        .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def store_totals_by_topic(log: DataFrame) -> DataFrame:
+def store_totals_by_topic(log: DataFrame, amount_type: str = "double") -> DataFrame:
     """Sales per topic and store; summed over topics they give ``store_totals``."""
     return (
-        usable_receipts(log)
+        usable_receipts(log, amount_type)
         .where(F.col("n_items") > 0)
         .groupBy("topic", "store_id")
-        .agg(F.sum("receipt_total").alias("total_sales_price"))
+        .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 

@@ -80,10 +80,16 @@ class DailyTotalsJournal:
         topics=DEFAULT_TOPICS,
         write_partitions: int | None = None,
         sales_date: Column | None = None,
+        on_invalid: str = "quarantine",
     ):
         """``sales_date`` chooses the date a message counts on: by default the UTC
         date of its timestamp; ``functions.dates.processing_date()`` counts it on
-        the day its batch runs instead."""
+        the day its batch runs instead. ``on_invalid`` is ``quarantine`` (set
+        unusable messages aside and advance past them) or ``fail`` (fail the
+        batch, committing nothing, on the first unusable message)."""
+        if on_invalid not in ("quarantine", "fail"):
+            raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
+        self.on_invalid = on_invalid
         self.spark = spark
         self.root = root.rstrip("/")
         self.topics = tuple(topics)
@@ -364,9 +370,14 @@ class DailyTotalsJournal:
                 .agg((F.max("offset") + 1).alias("next_offset"))
                 .collect()
             }
+            quarantined = self.quarantine_rows(decoded, batch_id)
+            if self.on_invalid == "fail":
+                bad = quarantined.select(*MESSAGE_NAME, "reason").first()
+                if bad is not None:
+                    raise ValueError(f"unusable message {tuple(bad)}; batch {batch_id} not committed")
             # Quarantine first: a replay may write a message again, and readers
             # collapse copies, so the journal append stays the commit point.
-            self.write_quarantine(self.quarantine_rows(decoded, batch_id))
+            self.write_quarantine(quarantined)
             self.append_rows(self.journal_rows(decoded, batch_id, advanced))
         except BaseException:
             self.refresh()

@@ -99,9 +99,15 @@ def start_running_report(
 ) -> StreamingQuery:
     """Run a running-totals stream, handing every batch's report to ``handler``.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
-    ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``).
+    ``handler(report, batch_id)``; anything not callable falls back to printing
+    the report as JSON on the console. ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
+    or ``{"availableNow": True}``).
     """
+    if not callable(handler):
+        from storeledger.streaming.reports import console_handler
+
+        handler = console_handler
     writer = (
         totals.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)

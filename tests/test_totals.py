@@ -147,3 +147,16 @@ def test_decode_and_encode_round_trip(spark, log_and_rows):
         for r in again.collect()
     }
     assert_keyed_close(round_trip, got)
+
+
+def test_decimal_amounts_sum_to_the_cent(spark):
+    # Made-up prices whose double sum is not exact.
+    rows = [("t", 0, i, __import__("datetime").datetime(2026, 11, 1), None,
+             b'{"store_id": 1, "items": [{"total_price_paid": 0.1}, {"total_price_paid": 0.2}]}')
+            for i in range(10)]
+    from storeledger.schemas import ENVELOPE
+
+    log = spark.createDataFrame(rows, ENVELOPE)
+    exact = totals.store_totals(log, amount_type="decimal(18,2)").first()["total_sales_price"]
+    assert exact == 3.0
+    assert abs(totals.store_totals(log).first()["total_sales_price"] - 3.0) < 1e-9
