@@ -48,6 +48,26 @@ CASES = [
     b'{"store_id": 01, "items": []}',
     b'\n  {"store_id": 7,\n  "items": [ ]\n}\n',
     b'{"store_id": -3, "customer_id": 0, "receipt_id": 1, "items": [{"item_id": 2, "quantity": -1, "total_price_paid": -2.5}]}',
+    b'{"store_id": true, "items": []}',
+    b'{"store_id": 1, "items": [{"total_price_paid": true}]}',
+    b'{"store_id": 1, "items": "none"}',
+    b'{"store_id": 1, "items": [[1]]}',
+    b'{"store_id": 1, "items": [{"total_price_paid": {"v": 1}}]}',
+    b'{"store_id": -2147483648, "items": []}',
+    b'{"store_id": 2147483647, "customer_id": -9223372036854775808, "receipt_id": 9223372036854775807, "items": []}',
+    b'\xef\xbb\xbf{"store_id": 1, "items": []}',
+    b'{"store_id": 1, "note": "caf\\u00e9 \xe2\x82\xac", "items": [{"total_price_paid": 1e-3}]}',
+    b'{"store_id": 1, "items": [{"total_price_paid": 2E+2}]}\n\n{"store_id": "x"}',
+    b'\t\r\n {"store_id": 1, "items": []}',
+    b'{"store_id": 1, "items": [], }',
+    b'{"store_id": 1 "items": []}',
+    b'{"store_id": 1, "items": [{"total_price_paid": 1.}]}',
+    b'{"store_id": 1, "items": [{"total_price_paid": -0}]}',
+    b'{"store_id": 1, "items": [{"total_price_paid": .5}]}',
+    b'{"store_id": 1, "items": [{"total_price_paid": +5}]}',
+    b'{"store_id": 1, "customer_id": 1, "receipt_id": 2, "items": [{"item_id": 1, "quantity": 2147483648, "total_price_paid": 1}]}',
+    b'{"store_id": 1, "customer_id": 1, "receipt_id": 2, "items": [{"item_id": 1.0, "quantity": 1, "total_price_paid": 1}]}',
+    b'{"store_id": 1, "customer_id": 1, "receipt_id": 2, "items": [{"item_id": "1", "quantity": 1, "total_price_paid": 1}]}',
 ]
 
 
