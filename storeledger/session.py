@@ -31,6 +31,15 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for an at-most-once run (start at the newest offsets with
+# ``streaming.daily.skip_existing``): a failed task is not retried and no task
+# runs twice speculatively, so no message is processed a second time.
+AT_MOST_ONCE_CONF = {
+    "spark.task.maxFailures": "1",
+    "spark.speculation": "false",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "storeledger",
