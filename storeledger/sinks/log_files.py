@@ -94,17 +94,23 @@ def write_log_files(
         ).cast("int"),
     )
     chosen = list(range(slices)) if only_slices is None else list(only_slices)
+    # The slicing is a deterministic scan and join, so a cached copy (recomputed
+    # from source if an executor is lost) serves the slice writes.
     if len(chosen) > 1:
-        sliced = sliced.checkpoint(eager=True)
-    for i in chosen:
-        part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
-        if files_per_slice:
-            part = part.repartition(files_per_slice, "topic", "partition")
-        else:
-            part = part.repartition("topic", "partition")
-        part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").parquet(
-            folder
-        )
+        sliced = sliced.persist()
+    try:
+        for i in chosen:
+            part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
+            if files_per_slice:
+                part = part.repartition(files_per_slice, "topic", "partition")
+            else:
+                part = part.repartition("topic", "partition")
+            part.sortWithinPartitions("topic", "partition", "offset").write.mode(
+                "append"
+            ).parquet(folder)
+    finally:
+        if len(chosen) > 1:
+            sliced.unpersist()
     return slices
 
 
