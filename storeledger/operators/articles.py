@@ -12,9 +12,9 @@ from storeledger.schemas import MESSAGE_NAME
 WALK_IN_CUSTOMER = 0
 
 
-def decode_receipts(log: DataFrame) -> DataFrame:
+def decode_receipts(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Every fully valid message as typed receipt columns, items in their order."""
-    return valid_receipts(log).select(
+    return valid_receipts(log, names_unique).select(
         *MESSAGE_NAME, "store_id", "customer_id", "receipt_id", "items"
     )
 
@@ -29,7 +29,7 @@ def encode_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def item_sales_totals(log: DataFrame) -> DataFrame:
+def item_sales_totals(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Units, sales and receipts per article over fully valid messages.
 
     Each message is first reduced inside its own row to one entry per distinct
@@ -37,7 +37,7 @@ def item_sales_totals(log: DataFrame) -> DataFrame:
     a frequently sold article is aggregated partially on every task rather than
     collected for a distinct count.
     """
-    receipts = valid_receipts(log).select("items")
+    receipts = valid_receipts(log, names_unique).select("items")
     per_article = F.transform(
         F.array_distinct(F.transform("items", lambda x: x["item_id"])),
         lambda article: F.struct(
@@ -61,10 +61,10 @@ def item_sales_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def customer_spend(log: DataFrame) -> DataFrame:
+def customer_spend(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Receipts and spend per identified customer; walk-in sales (customer 0) are left out."""
     return (
-        valid_receipts(log)
+        valid_receipts(log, names_unique)
         .where(F.col("customer_id") != WALK_IN_CUSTOMER)
         .groupBy("customer_id")
         .agg(

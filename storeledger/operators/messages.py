@@ -71,19 +71,34 @@ def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = Fal
     )
 
 
-def _named(df: DataFrame, keep: str) -> DataFrame:
+def _named(df: DataFrame, keep: str, names_unique: bool = False) -> DataFrame:
     """Collapse copies of a name, then keep usable (``keep='ok'``) or failing rows.
 
     The filter on ``reason`` is applied after the name shuffle on purpose: a
     filter directly over the parse would be pushed below it by the optimizer and
     repeat the JSON parse once per validation rule.
+
+    ``names_unique=True`` is for logs known to hold every name once (a landed
+    table written by ``streaming.landing``, or a broker stream): the name
+    shuffle is skipped. Message counts are observed instead (metric
+    ``message_outcomes``: messages, unusable), which also keeps the filter above
+    the parse.
     """
-    named = distinct_messages(df)
+    if names_unique:
+        named = df.observe(
+            "message_outcomes",
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("reason").isNotNull()).alias("unusable"),
+        )
+    else:
+        named = distinct_messages(df)
     cond = F.col("reason").isNull() if keep == "ok" else F.col("reason").isNotNull()
     return named.where(cond)
 
 
-def usable_receipts(log: DataFrame, amount_type: str = "double") -> DataFrame:
+def usable_receipts(
+    log: DataFrame, amount_type: str = "double", names_unique: bool = False
+) -> DataFrame:
     """Usable messages reduced to what the totals need, one row per name.
 
     Columns: topic, partition, offset, date, store_id, receipt_total, n_items.
@@ -97,10 +112,10 @@ def usable_receipts(log: DataFrame, amount_type: str = "double") -> DataFrame:
         items_total(F.col("items"), amount_type).alias("receipt_total"),
         F.size("items").alias("n_items"),
     )
-    return _named(compact, "ok").drop("reason")
+    return _named(compact, "ok", names_unique).drop("reason")
 
 
-def valid_receipts(log: DataFrame) -> DataFrame:
+def valid_receipts(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Fully valid messages decoded into typed receipt columns, one per name."""
     decoded = parse_messages(log, "full").select(
         *MESSAGE_NAME,
@@ -119,17 +134,17 @@ def valid_receipts(log: DataFrame) -> DataFrame:
             ),
         ).alias("items"),
     )
-    return _named(decoded, "ok").drop("reason")
+    return _named(decoded, "ok", names_unique).drop("reason")
 
 
-def flatten_items(log: DataFrame) -> DataFrame:
+def flatten_items(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """One row per line item of each usable message, with its store and price.
 
     ``pos`` is the item's 0-based place in ``items``; a message without items
     gives no row.
     """
     parsed = parse_messages(log, "usable").select(*MESSAGE_NAME, "reason", "store_id", "items")
-    named = _named(parsed, "ok")
+    named = _named(parsed, "ok", names_unique)
     return named.select(
         *MESSAGE_NAME,
         F.posexplode("items").alias("pos", "item"),
@@ -142,9 +157,9 @@ def flatten_items(log: DataFrame) -> DataFrame:
     )
 
 
-def receipt_totals(log: DataFrame) -> DataFrame:
+def receipt_totals(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Total of every usable message: the sum of its item prices, 0.0 when empty."""
-    return usable_receipts(log).select(
+    return usable_receipts(log, names_unique=names_unique).select(
         *MESSAGE_NAME, "store_id", F.col("receipt_total")
     )
 

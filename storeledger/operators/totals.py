@@ -5,6 +5,9 @@ sales date, receipt total, item count). The group-bys below then aggregate in
 two steps (partial per task, final after the shuffle), so a store holding a
 large share of the sales costs no more than any other.
 
+``names_unique=True`` skips collapsing copies of a message name for logs known
+to hold each name once (see ``messages._named``), saving the name shuffle.
+
 Quantity is never applied: ``total_price_paid`` is already the line total.
 Negative and zero prices count; unusable messages add nothing.
 
@@ -21,52 +24,60 @@ from pyspark.sql import functions as F
 from storeledger.operators.messages import usable_receipts
 
 
-def store_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
+def store_totals(
+    log: DataFrame, amount_type: str = "double", names_unique: bool = False
+) -> DataFrame:
     """Total sales per store. A store whose receipts have no items gets no row."""
     return (
-        usable_receipts(log, amount_type)
+        usable_receipts(log, amount_type, names_unique)
         .where(F.col("n_items") > 0)
         .groupBy("store_id")
         .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def daily_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
+def daily_totals(
+    log: DataFrame, amount_type: str = "double", names_unique: bool = False
+) -> DataFrame:
     """Sales per store and UTC sales date; receipts without items make 0.0 rows."""
     return (
-        usable_receipts(log, amount_type)
+        usable_receipts(log, amount_type, names_unique)
         .groupBy("store_id", "date")
         .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def partition_store_totals(log: DataFrame, amount_type: str = "double") -> DataFrame:
+def partition_store_totals(
+    log: DataFrame, amount_type: str = "double", names_unique: bool = False
+) -> DataFrame:
     """Partial daily totals per source partition and store.
 
     This is the unit the exactly-once commit writes: each source partition's
     totals travel with that partition's offset.
     """
     return (
-        usable_receipts(log, amount_type)
+        usable_receipts(log, amount_type, names_unique)
         .groupBy("topic", "partition", "store_id", "date")
         .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def store_totals_by_topic(log: DataFrame, amount_type: str = "double") -> DataFrame:
+def store_totals_by_topic(
+    log: DataFrame, amount_type: str = "double", names_unique: bool = False
+) -> DataFrame:
     """Sales per topic and store; summed over topics they give ``store_totals``."""
     return (
-        usable_receipts(log, amount_type)
+        usable_receipts(log, amount_type, names_unique)
         .where(F.col("n_items") > 0)
         .groupBy("topic", "store_id")
         .agg(F.sum("receipt_total").cast("double").alias("total_sales_price"))
     )
 
 
-def store_day_receipt_counts(log: DataFrame) -> DataFrame:
+def store_day_receipt_counts(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Receipts, items and empty receipts per store and sales date."""
     return (
-        usable_receipts(log)
+        usable_receipts(log, names_unique=names_unique)
         .groupBy("store_id", "date")
         .agg(
             F.count(F.lit(1)).alias("receipts"),

@@ -81,15 +81,19 @@ class DailyTotalsJournal:
         write_partitions: int | None = None,
         sales_date: Column | None = None,
         on_invalid: str = "quarantine",
+        names_unique: bool = False,
     ):
         """``sales_date`` chooses the date a message counts on: by default the UTC
         date of its timestamp; ``functions.dates.processing_date()`` counts it on
         the day its batch runs instead. ``on_invalid`` is ``quarantine`` (set
         unusable messages aside and advance past them) or ``fail`` (fail the
-        batch, committing nothing, on the first unusable message)."""
+        batch, committing nothing, on the first unusable message). Set
+        ``names_unique`` when the source never delivers a message name twice in a
+        batch (a topic broker) to skip collapsing copies."""
         if on_invalid not in ("quarantine", "fail"):
             raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
         self.on_invalid = on_invalid
+        self.names_unique = names_unique
         self.spark = spark
         self.root = root.rstrip("/")
         self.topics = tuple(topics)
@@ -289,17 +293,18 @@ class DailyTotalsJournal:
         """The unread part of a batch, one compact row per message with its reason."""
         fresh = self.unread(batch)
         date = F.col("date") if self.sales_date is None else self.sales_date.alias("date")
-        return distinct_messages(
-            parse_messages(fresh, "usable", keep_value=True).select(
-                *MESSAGE_NAME,
-                "timestamp",
-                date,
-                "reason",
-                "store_id",
-                items_total(F.col("items")).alias("receipt_total"),
-                F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-            )
+        compact = parse_messages(fresh, "usable", keep_value=True).select(
+            *MESSAGE_NAME,
+            "timestamp",
+            date,
+            "reason",
+            "store_id",
+            items_total(F.col("items")).alias("receipt_total"),
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         )
+        # The result is persisted by ``commit`` before any filter, so filters on
+        # ``reason`` never reach the parse.
+        return compact if self.names_unique else distinct_messages(compact)
 
     def journal_rows(
         self, decoded: DataFrame, batch_id: int, advanced: dict | None = None

@@ -160,3 +160,27 @@ def test_decimal_amounts_sum_to_the_cent(spark):
     exact = totals.store_totals(log, amount_type="decimal(18,2)").first()["total_sales_price"]
     assert exact == 3.0
     assert abs(totals.store_totals(log).first()["total_sales_price"] - 3.0) < 1e-9
+
+
+def test_landed_logs_skip_the_name_shuffle(spark, log_and_rows, tmp_path):
+    log, rows = log_and_rows
+    folder = str(tmp_path / "landed")
+    log.dropDuplicates(["topic", "partition", "offset"]).repartition(4).write.parquet(folder)
+    landed = spark.read.parquet(folder)
+    fast = totals.store_totals(landed, names_unique=True)
+    got = keyed(fast.collect(), ["store_id"], ["total_sales_price"])
+    assert_keyed_close(got, bf.store_totals(rows))
+    plan = fast._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
+    # No name dedupe: only the final aggregate shuffles.
+    assert "first(" not in plan
+    daily = keyed(
+        totals.daily_totals(landed, names_unique=True).collect(), ["store_id", "date"], ["total_sales_price"]
+    )
+    assert_keyed_close(daily, bf.daily_totals(rows))
+    items = keyed(
+        articles.item_sales_totals(landed, names_unique=True).collect(),
+        ["item_id"],
+        ["units", "sales", "receipts"],
+    )
+    assert_keyed_close(items, bf.item_sales_totals(rows))
