@@ -71,7 +71,7 @@ def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = Fal
     )
 
 
-def _named(df: DataFrame, keep: str, names_unique: bool = False) -> DataFrame:
+def keep_messages(df: DataFrame, keep: str, names_unique: bool = False) -> DataFrame:
     """Collapse copies of a name, then keep usable (``keep='ok'``) or failing rows.
 
     The filter on ``reason`` is applied after the name shuffle on purpose: a
@@ -112,7 +112,7 @@ def usable_receipts(
         items_total(F.col("items"), amount_type).alias("receipt_total"),
         F.size("items").alias("n_items"),
     )
-    return _named(compact, "ok", names_unique).drop("reason")
+    return keep_messages(compact, "ok", names_unique).drop("reason")
 
 
 def valid_receipts(log: DataFrame, names_unique: bool = False) -> DataFrame:
@@ -134,7 +134,7 @@ def valid_receipts(log: DataFrame, names_unique: bool = False) -> DataFrame:
             ),
         ).alias("items"),
     )
-    return _named(decoded, "ok", names_unique).drop("reason")
+    return keep_messages(decoded, "ok", names_unique).drop("reason")
 
 
 def flatten_items(log: DataFrame, names_unique: bool = False) -> DataFrame:
@@ -144,7 +144,7 @@ def flatten_items(log: DataFrame, names_unique: bool = False) -> DataFrame:
     gives no row.
     """
     parsed = parse_messages(log, "usable").select(*MESSAGE_NAME, "reason", "store_id", "items")
-    named = _named(parsed, "ok", names_unique)
+    named = keep_messages(parsed, "ok", names_unique)
     return named.select(
         *MESSAGE_NAME,
         F.posexplode("items").alias("pos", "item"),
@@ -179,7 +179,7 @@ def quarantined_messages(log: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
     )
-    return _named(bad, "failing")
+    return keep_messages(bad, "failing")
 
 
 def invalid_message_counts(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ two steps (partial per task, final after the shuffle), so a store holding a
 large share of the sales costs no more than any other.
 
 ``names_unique=True`` skips collapsing copies of a message name for logs known
-to hold each name once (see ``messages._named``), saving the name shuffle.
+to hold each name once (see ``messages.keep_messages``), saving the name shuffle.
 
 Quantity is never applied: ``total_price_paid`` is already the line total.
 Negative and zero prices count; unusable messages add nothing.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.json_codec import items_total
 from storeledger.operators import exports
-from storeledger.operators.messages import parse_messages
+from storeledger.operators.messages import keep_messages, parse_messages
 from storeledger.schemas import MESSAGE_NAME
 from storeledger.session import fresh_folder
 from storeledger.sinks.log_files import assign_dense_offsets, write_log_files
@@ -72,7 +72,7 @@ def receipt_summaries(log: DataFrame) -> DataFrame:
     parsed = parse_messages(log, "full").select(
         *MESSAGE_NAME, "reason", "store_id", "receipt_id", "items"
     )
-    return parsed.where(F.col("reason").isNull()).select(
+    return keep_messages(parsed, "ok", names_unique=True).select(
         "store_id",
         "receipt_id",
         F.size("items").alias("item_count"),
@@ -87,7 +87,9 @@ def publish_and_read_back(
 
     Odd stores go to ``sales_receipts``, even ones to ``kiosk_receipts``. The
     stream over both topic folders runs until it has read everything, into a
-    Parquet sink (exactly once across restarts through its own log).
+    Parquet sink (exactly once across restarts through its own log). Published
+    offsets are assigned densely, so no message name repeats and the stream
+    keeps no dedupe state.
     """
     out = out or fresh_folder(spark, "publish-both")
     checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
@@ -98,8 +100,7 @@ def publish_and_read_back(
     stream = read_log_stream(spark, [topic_folder(out, t) for t in topics])
     sink = os.path.join(out, "read_back")
     query = (
-        stream.dropDuplicates(MESSAGE_NAME)
-        .transform(receipt_summaries)
+        stream.transform(receipt_summaries)
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", os.path.join(out, "read_back_checkpoint"))
