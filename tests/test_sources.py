@@ -50,3 +50,16 @@ def test_batch_plans_stay_in_the_jvm(spark, name):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # At most one typed parse per row plus the schema-less check on flagged rows.
     assert optimized.count("from_json(") <= 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["store_totals", "daily_store_totals", "store_totals_by_topic", "customer_spend", "item_sales_totals"],
+)
+def test_aggregations_combine_before_the_shuffle(spark, name):
+    """A hot store, customer or article is pre-aggregated on every task."""
+    df = getattr(batch, name)(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan
+    # The name dedupe also runs partially, so copies collapse before moving.
+    assert "partial_first" in plan
