@@ -38,6 +38,7 @@ def spread_for_parsing(log: DataFrame) -> DataFrame:
     if log.isStreaming:
         return log
     cores = log.sparkSession.sparkContext.defaultParallelism
+    # Plans the scan to count its splits; no rows are read here.
     if log.rdd.getNumPartitions() >= cores:
         return log
     return log.repartition(cores)
