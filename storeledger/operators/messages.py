@@ -5,9 +5,10 @@ message more than once (a landing that happened twice); such copies count once.
 A receipt resent by a producer has the same bytes at a new offset and is a new
 message that counts again.
 
-Every operator here is a narrow transformation except ``distinct_messages``,
-which shuffles on the message name. Callers dedupe *after* reducing each message
-to a few columns, so the shuffle moves compact rows rather than JSON payloads.
+Parsing is a narrow transformation (preceded by a round-robin spread only when
+a scan has fewer splits than cores); ``distinct_messages`` shuffles on the
+message name. Callers dedupe *after* reducing each message to a few columns, so
+that shuffle moves compact rows rather than JSON payloads.
 """
 
 from __future__ import annotations
