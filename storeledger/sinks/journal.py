@@ -268,6 +268,22 @@ class DailyTotalsJournal:
             self._positions = {(r["topic"], r["partition"]): r["offset"] for r in rows}
         return self._positions
 
+    def starting_offsets(self, partitions: dict[str, list[int]] | None = None) -> dict:
+        """Stored positions as a broker ``startingOffsets`` mapping ``{topic: {partition: offset}}``.
+
+        ``partitions`` lists each subscribed topic's partitions; those without a
+        stored position start at their earliest offset (-2). Starting from here
+        only saves re-reading the log: the batch guard skips consumed messages
+        whatever the start.
+        """
+        out: dict[str, dict[int, int]] = {}
+        for (topic, partition), offset in self.stored_positions().items():
+            out.setdefault(topic, {})[partition] = offset
+        for topic, parts in (partitions or {}).items():
+            for partition in parts:
+                out.setdefault(topic, {}).setdefault(partition, -2)
+        return out
+
     def _positions_frame(self, positions: dict[tuple[str, int], int]) -> DataFrame:
         return self.spark.createDataFrame(
             [(t, p, o) for (t, p), o in positions.items()],
