@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,24 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None):
+    """Start streaming queries inside this block with ``partitions`` shuffle partitions.
+
+    A streaming query copies the session's settings when it starts, and its
+    state partitions are fixed by the first run of its checkpoint. This sets
+    the count for queries started in the block and restores the session's own
+    value afterwards; ``None`` leaves everything as it is.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storeledger.session import stream_partitions
 from storeledger.sinks.journal import DailyTotalsJournal
 
 CommitHook = Callable[[DailyTotalsJournal, int], None]
@@ -64,7 +65,9 @@ class DailyTotalsJob:
         checkpoint: str,
         trigger: dict | None = None,
         query_name: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
+        """Start the stream; ``partitions`` sets the shuffle partitions of its batches."""
         # A run starts from the positions stored in the sink, never from memory.
         self.journal.refresh()
         writer = (
@@ -74,7 +77,8 @@ class DailyTotalsJob:
         )
         if query_name:
             writer = writer.queryName(query_name)
-        return writer.start()
+        with stream_partitions(log_stream.sparkSession, partitions):
+            return writer.start()
 
 
 def report_after_commit(handler, day=None) -> CommitHook:

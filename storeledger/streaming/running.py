@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storeledger.functions.json_codec import items_total
 from storeledger.operators.messages import parse_messages
 from storeledger.schemas import MESSAGE_NAME
+from storeledger.session import stream_partitions
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -76,17 +77,22 @@ def quarantined_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def start_quarantine(
-    log_stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
+    log_stream: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Set unusable messages aside in a Parquet folder (exactly once, via the file sink log)."""
-    return (
+    writer = (
         quarantined_stream(log_stream)
         .writeStream.format("parquet")
         .option("path", folder)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
-        .start()
     )
+    with stream_partitions(log_stream.sparkSession, partitions):
+        return writer.start()
 
 
 def start_running_report(
@@ -96,13 +102,16 @@ def start_running_report(
     trigger: dict | None = None,
     output_mode: str = "complete",
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a running-totals stream, handing every batch's report to ``handler``.
 
     ``handler(report, batch_id)``; anything not callable falls back to printing
     the report as JSON on the console. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
-    or ``{"availableNow": True}``).
+    or ``{"availableNow": True}``). ``partitions`` sets the state partitions of a
+    new checkpoint (scale them with the number of keys), leaving the session's
+    own shuffle setting untouched.
     """
     if not callable(handler):
         from storeledger.streaming.reports import console_handler
@@ -116,7 +125,8 @@ def start_running_report(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with stream_partitions(totals.sparkSession, partitions):
+        return writer.start()
 
 
 class ReportTable:
