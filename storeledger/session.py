@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Settings the library is tuned for. UTC keeps reported dates independent of
 # the machine; AQE re-plans joins, coalesces shuffle partitions towards the
-# advisory size and splits skewed join partitions; RocksDB keeps streaming
+# advisory size (cached data included) and splits skewed join partitions; RocksDB keeps streaming
 # state (running totals, name dedupe) off the JVM heap so it can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -103,3 +104,17 @@ def stream_partitions(spark: SparkSession, partitions: int | None):
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Apply one runtime setting for the duration of the block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -39,6 +39,7 @@ from storeledger.operators.offsets import BROADCAST_ROW_LIMIT
 from storeledger.operators.stored import null_propagating_sum, sales_for_date
 from storeledger.functions.json_codec import items_total
 from storeledger.schemas import DEFAULT_TOPICS, MESSAGE_NAME
+from storeledger.session import session_setting
 from storeledger.sources.tables import read_parquet_or_empty
 
 JOURNAL_SCHEMA = T.StructType(
@@ -374,7 +375,10 @@ class DailyTotalsJournal:
         )
 
     def write_quarantine(self, quarantined: DataFrame) -> None:
-        quarantined.write.mode("append").parquet(self._quarantine_path(self.generation()))
+        # Unusable messages are few: spread by name, AQE packs them into a few files.
+        quarantined.repartition(*MESSAGE_NAME).write.mode("append").parquet(
+            self._quarantine_path(self.generation())
+        )
 
     def append_rows(self, rows: DataFrame) -> None:
         """Append journal rows; one file per source partition, in store and date order."""
@@ -382,7 +386,13 @@ class DailyTotalsJournal:
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch: quarantine unusable messages, then append totals with offsets."""
-        decoded = self.decode_unread(batch).persist()
+        decoded = self.decode_unread(batch)
+        # Let AQE coalesce the cached batch: otherwise it keeps every shuffle
+        # partition and each later step runs that many tasks.
+        with session_setting(
+            decoded.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"
+        ):
+            decoded = decoded.persist()
         try:
             # New positions: one small row per topic partition read in this batch.
             advanced = {
