@@ -63,3 +63,21 @@ def test_aggregations_combine_before_the_shuffle(spark, name):
     assert "partial_sum" in plan
     # The name dedupe also runs partially, so copies collapse before moving.
     assert "partial_first" in plan
+
+
+def _read_schemas(df):
+    text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [line.split("ReadSchema: ", 1)[1] for line in text.splitlines() if "ReadSchema: " in line]
+
+
+@pytest.mark.parametrize(
+    "name", ["offset_ranges", "offset_gaps", "late_messages", "duplicate_landings", "consumer_lag"]
+)
+def test_offset_audits_never_read_payloads(spark, name):
+    schemas = _read_schemas(getattr(batch, name)(spark, data_dir("sf0.001")))
+    assert schemas and all("value:" not in s and "key:" not in s for s in schemas)
+
+
+def test_totals_read_only_the_columns_they_use(spark):
+    schemas = _read_schemas(batch.store_totals(spark, data_dir("sf0.001")))
+    assert schemas == ["struct<topic:string,partition:int,offset:bigint,value:binary>"]
