@@ -81,3 +81,12 @@ def test_offset_audits_never_read_payloads(spark, name):
 def test_totals_read_only_the_columns_they_use(spark):
     schemas = _read_schemas(batch.store_totals(spark, data_dir("sf0.001")))
     assert schemas == ["struct<topic:string,partition:int,offset:bigint,value:binary>"]
+
+
+def test_filters_reach_the_scan(spark):
+    def pushed(df):
+        text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        return " ".join(line for line in text.splitlines() if "PushedFilters" in line)
+
+    assert "EqualTo(date," in pushed(batch.sales_for_date(spark, data_dir("sf0.001"), day="2026-11-10"))
+    assert "In(topic," in pushed(batch.resume_from_offsets(spark, data_dir("sf0.001")))
