@@ -109,3 +109,27 @@ def publish_and_read_back(
     )
     query.awaitTermination()
     return spark.read.parquet(sink)
+
+
+# Equivalent SQL for DuckDB over the same tables; tests compare publish_and_read_back with it.
+PUBLISH_AND_READ_BACK_SQL = r"""
+WITH h AS (SELECT DISTINCT store_id, receipt_id,
+                  regexp_replace(customer_id, '^[ \t]+|[ \t]+$', '', 'g') AS c FROM receipt_heads),
+l AS (SELECT DISTINCT store_id, receipt_id, line_no, item_id,
+             regexp_replace(quantity, '^[ \t]+|[ \t]+$', '', 'g') AS q,
+             regexp_replace(total_price_paid, '^[ \t]+|[ \t]+$', '', 'g') AS p FROM receipt_lines),
+v AS (SELECT *,
+             coalesce(regexp_full_match(q, '[+-]?[0-9]+') AND TRY_CAST(q AS INTEGER) IS NOT NULL, false) AS q_ok,
+             coalesce(regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      AND isfinite(TRY_CAST(p AS DOUBLE)), false) AS p_ok
+      FROM l),
+f AS (SELECT store_id, receipt_id, count(*) AS n,
+             sum(CASE WHEN p_ok THEN TRY_CAST(p AS DOUBLE) END) AS total,
+             bool_or(item_id IS NULL OR NOT q_ok OR NOT p_ok) AS bad_line
+      FROM v GROUP BY store_id, receipt_id)
+SELECT h.store_id, h.receipt_id, CAST(coalesce(f.n, 0) AS INTEGER) AS item_count,
+       coalesce(f.total, 0.0) AS receipt_total
+FROM h LEFT JOIN f USING (store_id, receipt_id)
+WHERE coalesce(regexp_full_match(h.c, '[+-]?[0-9]+') AND TRY_CAST(h.c AS BIGINT) IS NOT NULL, false)
+  AND NOT coalesce(f.bad_line, false)
+"""

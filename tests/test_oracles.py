@@ -12,7 +12,7 @@ import pytest
 from conftest import data_dir
 from helpers import close
 from storeledger.operators import audits, exports, offsets, stored
-from storeledger.plans import batch
+from storeledger.plans import batch, publishing
 
 CASES = [
     ("offset_ranges", offsets.OFFSET_RANGES_SQL, batch.offset_ranges),
@@ -38,6 +38,11 @@ CASES = [
         exports.VALIDATE_EXPORT_RECEIPTS_SQL,
         batch.validate_export_receipts,
     ),
+    (
+        "publish_and_read_back",
+        publishing.PUBLISH_AND_READ_BACK_SQL,
+        publishing.publish_and_read_back,
+    ),
 ]
 
 
