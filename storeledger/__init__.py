@@ -18,6 +18,12 @@ Layout:
                     reports).
 """
 
-from storeledger.session import build_session, scratch_root
+from storeledger.session import (
+    AT_MOST_ONCE_CONF,
+    build_session,
+    fresh_folder,
+    scratch_root,
+    stream_partitions,
+)
 
-__all__ = ["build_session", "scratch_root"]
+__all__ = ["AT_MOST_ONCE_CONF", "build_session", "fresh_folder", "scratch_root", "stream_partitions"]
