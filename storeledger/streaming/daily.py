@@ -13,8 +13,10 @@ Restart policies (the at-most-once / at-least-once / exactly-once choice):
   journal's offsets skip what it already holds. With a reset journal this
   rebuilds all totals (at least once).
 * ``latest``: with no stored position, messages already in the log when the job
-  starts are skipped (at most once); on a cluster also set
-  ``spark.task.maxFailures=1`` and keep speculation off.
+  starts are skipped (``skip_existing``, at most once); on a cluster also run
+  with ``session.AT_MOST_ONCE_CONF`` (no task retries, no speculation).
+* A broker restart can begin at ``DailyTotalsJournal.starting_offsets()`` to
+  avoid re-reading consumed messages.
 """
 
 from __future__ import annotations
