@@ -82,6 +82,7 @@ class TextBlock:
         self.first = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.first)
         self._bytes_prefix = None
+        self._words_prefix = None
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of byte spans of the texts."""
@@ -92,15 +93,29 @@ class TextBlock:
     def word_hashes(self) -> np.ndarray:
         return self.byte_hashes(self.starts, self.ends)
 
+    def phrase_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of word spans, whatever white space lies between the words."""
+        if self._words_prefix is None:
+            self._words_prefix = prefix_sums(self.word_hashes(), _WORD_BASE)
+        return span_hashes(self._words_prefix, starts, ends, _WORD_BASE)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every window of ``size`` words that lies in one text."""
-        prefix = prefix_sums(self.word_hashes(), _WORD_BASE)
         starts = self.window_starts(size)
-        return starts, span_hashes(prefix, starts, starts + size, _WORD_BASE)
+        return starts, self.phrase_hashes(starts, starts + size)
 
     def window_starts(self, size: int) -> np.ndarray:
         return np.flatnonzero(np.arange(len(self.starts)) + size <= np.repeat(self.first[1:], self.counts))
 
+    def joined_words(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The texts with one space between words, and where each word starts and ends in them."""
+        after_word = np.zeros(len(self.data), bool)
+        after_word[self.ends[self.ends < len(self.data)]] = True
+        keep = self.inside | after_word
+        moved = np.cumsum(keep)
+        joined = np.where(self.inside, self.data, 32)[keep].astype(np.uint8).tobytes()
+        return joined, moved[self.starts] - 1, moved[self.ends - 1]
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
