@@ -28,6 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_HOST_RATE = 0.5
+HOST_PARTS = 64
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -112,7 +113,10 @@ def judge_quality(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> Data
         (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     ).checkpoint()
-    return judged.join(host_rates(judged), "source", "left").select(
+    # A large host's documents meet its one rate in HOST_PARTS tasks.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(HOST_PARTS))
+    rates = host_rates(judged).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return judged.withColumn("part", part).join(rates, ["source", "part"], "left").select(
         "doc_id",
         *_COUNTS,
         "base_failed",
