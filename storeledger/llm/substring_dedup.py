@@ -37,7 +37,9 @@ WINDOW = 35
 MINIMIZER_WORDS = 4
 BUSY_SHARE = 1e-4
 
-_STRETCH = "bucket long, words binary, id long, first long, windows long"
+GROUPS_PER_PARTITION = 8
+
+_STRETCHES = "bucket long, words binary, size long, id array<long>, first array<long>, windows array<long>"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -100,39 +102,50 @@ def _busy_buckets(docs: DataFrame, window: int) -> np.ndarray:
     return np.sort(np.array(busy, np.int64).view(np.uint64))
 
 
-def _pack(part: pa.RecordBatch, window: int, busy: np.ndarray) -> pa.RecordBatch:
-    """The stretches of some texts, each packed text once.
+def _pack(part: pa.RecordBatch, window: int, busy: np.ndarray, groups: int) -> pa.RecordBatch:
+    """The stretches of some texts, one row for each group of buckets.
 
-    Stretches seen twice here go out without their text, as decided ranges,
-    plus one packed text that belongs to no document.
+    A row's texts are separated by line breaks and compressed together.
+    Stretches seen twice here are sent without their text, as decided ranges,
+    plus one copy of the text that belongs to no document (``first`` is -1).
     """
     block = TextBlock(part.column("text"))
     first, windows, buckets = _stretches(block, window, busy)
     last = first + windows + window - 2
     joined, begins, ends = block.joined_words()
     packed = [joined[a:b] for a, b in zip(begins[first].tolist(), ends[last].tolist())]
-    ids = part.column("id").to_numpy()[block.text_of_word()[first]]
-    twice = repeated(block.phrase_hashes(first, last + 1))
-    copies = Counter(packed[i] for i in np.flatnonzero(twice))
+    owner = block.text_of_word()[first]
+    ids = part.column("id").to_numpy()[owner]
+    twice = np.flatnonzero(repeated(block.phrase_hashes(first, last + 1))).tolist()
+    copies = Counter(packed[i] for i in twice)
     shared: dict[bytes, int] = {}
-    for i in np.flatnonzero(twice).tolist():
+    for i in twice:
         if copies[packed[i]] > 1:
-            shared.setdefault(packed[i], int(buckets[i].view(np.int64)))
-            packed[i] = None
-    known = np.array([p is None for p in packed], bool)
-    route = np.where(known, ids, buckets.view(np.int64))
-    extra = len(shared)
-    none = pa.nulls(extra, pa.int64())
-    column = lambda values, more: pa.concat_arrays([pa.array(values, pa.int64()), more])
+            shared.setdefault(packed[i], i)
+            packed[i] = b""
+    kept = list(shared.values())
+    decided = np.array([not p for p in packed], bool)
+    route = np.concatenate([np.where(decided, ids.view(np.uint64), buckets), buckets[kept]])
+    route = (route % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(route, kind="stable")
+    packed += shared
+    cuts = np.flatnonzero(np.diff(route[order], prepend=-1))
+    bounds = pa.array(np.append(cuts, len(order)), pa.int32())
+    texts = [b"\n".join([packed[i] for i in rows]) for rows in map(np.ndarray.tolist, np.split(order, cuts)[1:])]
+    lists = (
+        np.concatenate([ids, np.zeros(len(kept), np.int64)]),
+        np.concatenate([first - block.first[owner], np.full(len(kept), -1)]),
+        np.concatenate([windows, windows[kept]]),
+    )
+    codec = pa.Codec("zstd", compression_level=1)
     return pa.RecordBatch.from_arrays(
         [
-            column(route, pa.array(shared.values(), pa.int64())),
-            pa.array([*packed, *shared], pa.binary()),
-            column(ids, none),
-            column(first - block.first[block.text_of_word()[first]], none),
-            column(windows, none),
+            pa.array(route[order][cuts], pa.int64()),
+            pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+            pa.array([len(t) for t in texts], pa.int64()),
+            *(pa.ListArray.from_arrays(bounds, pa.array(v[order], pa.int64())) for v in lists),
         ],
-        names=["bucket", "words", "id", "first", "windows"],
+        names=["bucket", "words", "size", "id", "first", "windows"],
     )
 
 
@@ -153,24 +166,30 @@ def _repeated_windows(block: TextBlock, starts: np.ndarray, hashes: np.ndarray,
 
 def _judge(part: pa.Table, window: int) -> pa.RecordBatch:
     """Word ranges of documents that are covered by repeated windows of whole buckets."""
-    known = part.filter(pc.is_null(part["words"]))
-    part = part.filter(pc.is_valid(part["words"]))
-    block = TextBlock(part["words"].combine_chunks() if part.num_rows else pa.array([], pa.binary()))
+    codec = pa.Codec("zstd")
+    data = b"".join(
+        codec.decompress(words.as_buffer(), size.as_py(), asbytes=True) + b"\n"
+        for words, size in zip(part["words"], part["size"])
+    )
+    ids, first, windows = (pc.list_flatten(part[c]).to_numpy() for c in ("id", "first", "windows"))
+    bounds = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1)
+    block = TextBlock(
+        pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    )
     starts, hashes = block.windows(window)
     row = block.text_of_word()[starts]
-    hit = _repeated_windows(block, starts, hashes, window) & part["id"].is_valid().to_numpy()[row]
+    hit = _repeated_windows(block, starts, hashes, window) & (first[row] >= 0)
     starts, row = starts[hit], row[hit]
     new = np.ones(len(starts), bool)
     new[1:] = (row[1:] != row[:-1]) | (starts[1:] != starts[:-1] + 1)
     at = np.flatnonzero(new)
-    lengths = np.diff(np.append(at, len(starts)))
-    ids = part["id"].fill_null(0).to_numpy()[row[at]]
-    first = part["first"].fill_null(0).to_numpy()[row[at]] + starts[at] - block.first[row[at]]
+    found = row[at]
+    known = np.flatnonzero(block.counts == 0)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.concatenate([ids, known["id"].to_numpy()]), pa.int64()),
-            pa.array(np.concatenate([first, known["first"].to_numpy()]), pa.int64()),
-            pa.array(np.concatenate([lengths, known["windows"].to_numpy()]) + window - 1, pa.int64()),
+            pa.array(np.concatenate([ids[found], ids[known]])),
+            pa.array(np.concatenate([first[found] + starts[at] - block.first[found], first[known]])),
+            pa.array(np.concatenate([np.diff(np.append(at, len(starts))), windows[known]]) + window - 1),
         ],
         names=["id", "first", "length"],
     )
@@ -181,18 +200,13 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            if size >= limit:
-                buckets = part.column("bucket").to_numpy()
-                cut = int(np.searchsorted(buckets, held[-1].column("bucket")[-1].as_py(), "right"))
-                held.append(part.slice(0, cut))
-                if cut == part.num_rows:
-                    continue
+        for at in range(batch.num_rows):
+            part = batch.slice(at, 1)
+            if size >= limit and part.column("bucket")[0] != held[-1].column("bucket")[0]:
                 yield pa.Table.from_batches(held)
-                held, size, part = [], 0, part.slice(cut)
+                held, size = [], 0
             held.append(part)
-            size += pc.sum(pc.binary_length(part.column("words"))).as_py() or 0
+            size += part.column("size")[0].as_py()
     if held:
         yield pa.Table.from_batches(held)
 
@@ -200,10 +214,11 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """id, first word and length in words of every repeated passage; docs has ``id`` and ``text``."""
     busy = _busy_buckets(docs, window)
+    groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield _pack(part, window, busy)
+            yield _pack(part, window, busy, groups)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_buckets(batches, BLOCK_BYTES):
@@ -211,7 +226,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     return (
         docs.select("id", "text")
-        .mapInArrow(pack, _STRETCH)
+        .mapInArrow(pack, _STRETCHES)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(judge, "id long, first long, length long")
