@@ -54,41 +54,72 @@ def _seeds(words: Column) -> Column:
     return F.when(F.size(words) >= SPAN, F.flatten(F.transform(positions, at)))
 
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """item_id, seed, the item's words around the seed and how many of them precede it."""
-    items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
-    placed = (
-        items.withColumn("seeds", _seeds(F.col("words")))
-        .select("item_id", "words", F.posexplode("seeds").alias("at", "seed"))
-        .withColumn("at", F.floor(F.col("at") / len(MASKS)).cast("int"))
+def _placed_seeds(rows: DataFrame, key: str) -> DataFrame:
+    """key, word position and seed of every seed of the rows' ``text``."""
+    seeds = rows.select(key, _word_hashes(F.col("text")).alias("words")).select(key, _seeds(F.col("words")).alias("seeds"))
+    # The outer form spares Spark a second computation of the seeds to filter out empty lists.
+    return seeds.select(key, F.posexplode_outer("seeds").alias("at", "seed")).select(
+        key, F.floor(F.col("at") / len(MASKS)).cast("int").alias("at"), "seed"
     )
-    lead = F.least(F.col("at"), F.lit(REACH))
-    around = F.slice("words", F.col("at") - lead + 1, lead + SPAN + REACH)
-    return placed.select("item_id", "seed", lead.alias("lead"), around.alias("around")).distinct()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, number of matching seeds and the best overlap for every leak."""
-    seeds = benchmark_seeds(benchmark).checkpoint()
-    blocks = -(-seeds.count() // SEEDS_PER_BLOCK) or 1
-    words = docs.select("doc_id", _word_hashes(F.col("text")).alias("doc_words"))
-    placed = words.withColumn("seeds", _seeds(F.col("doc_words"))).select(
-        "doc_id", "doc_words", F.posexplode("seeds").alias("at", "seed")
+def _aligned_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """id, item, shift and the first and last matching seed of the item, per alignment of both texts."""
+    seeds = (
+        _placed_seeds(benchmark, "item")
+        .where("seed is not null")
+        .select("item", "seed", F.col("at").alias("item_at"))
+        .distinct()
+        .checkpoint()
     )
+    blocks = -(-seeds.count() // SEEDS_PER_BLOCK) or 1
+    placed = _placed_seeds(docs, "id")
 
     def matches(block: int) -> DataFrame:
         part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
         return placed.join(F.broadcast(part), "seed")
 
-    hits = reduce(DataFrame.unionAll, map(matches, range(blocks)))
-    begin = F.floor(F.col("at") / len(MASKS)).cast("int") - F.col("lead")
-    in_document = F.transform("around", lambda w, i: (F.get("doc_words", begin + i) == w).cast("int"))
-    agreeing = F.aggregate(in_document, F.lit(0), lambda total, same: total + F.coalesce(same, F.lit(0)))
     return (
-        hits.select("doc_id", "item_id", agreeing.alias("agreeing"), F.size("around").alias("compared"))
+        reduce(DataFrame.unionAll, map(matches, range(blocks)))
+        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.count("*").alias("n_seeds"), F.min("item_at").alias("begin"), F.max("item_at").alias("end"))
+    )
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, item_id, number of matching seeds and the best overlap for every leak."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("id"))
+    benchmark = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
+    items = benchmark.select("item", "item_id", _word_hashes(F.col("text")).alias("words"))
+    begin = F.greatest(F.col("begin") - REACH, F.lit(0))
+    around = F.slice("words", begin + 1, F.col("end") - begin + SPAN + REACH)
+    passages = (
+        _aligned_passages(keyed, benchmark)
+        .join(items, "item")
+        .select("id", F.struct("item_id", "n_seeds", (F.col("shift") + begin).alias("begin"), around.alias("around")).alias("p"))
+        .groupBy("id")
+        .agg(F.collect_list("p").alias("passages"))
+    )
+    # A hash join: texts are never sorted, only the few aligned passages are held in memory.
+    found = keyed.join(passages.hint("shuffle_hash"), "id").select(
+        "doc_id", "passages", _word_hashes(F.col("text")).alias("doc_words")
+    )
+
+    def compare(passage: Column) -> Column:
+        same = F.transform(passage["around"], lambda w, i: F.get("doc_words", passage["begin"] + i) == w)
+        return F.struct(
+            passage["item_id"].alias("item_id"),
+            passage["n_seeds"].alias("n_seeds"),
+            F.size(F.filter(same, lambda s: s)).alias("agreeing"),
+            F.size(passage["around"]).alias("compared"),
+        )
+
+    return (
+        found.select("doc_id", F.explode_outer(F.transform("passages", compare)).alias("p"))
+        .select("doc_id", "p.*")
         .where((F.col("agreeing") >= MIN_MATCHES) & (F.col("agreeing") >= MIN_SHARE * F.col("compared")))
         .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("n_seeds"), F.max(F.col("agreeing") / F.col("compared")).alias("overlap"))
+        .agg(F.sum("n_seeds").alias("n_seeds"), F.max(F.col("agreeing") / F.col("compared")).alias("overlap"))
     )
 
 
