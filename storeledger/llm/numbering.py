@@ -1,0 +1,27 @@
+"""Gapless numbers within groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCKS = 1 << 12
+
+
+def numbered(rows: DataFrame, group: str, keys: list[str], name: str) -> DataFrame:
+    """Add ``name``: numbers from 0 without gaps within each value of ``group``.
+
+    Rows are numbered block by block, in the order of ``keys``, so that no task
+    sorts a whole group. ``group`` must have few values, none of them null.
+    """
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(BLOCKS)).cast("int"))
+    before = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(group, "block").count().select(
+        group, "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")
+    )
+    in_block = Window.partitionBy(group, "block").orderBy(*keys)
+    return (
+        rows.join(blocks, [group, "block"])
+        .withColumn(name, F.col("before") + F.row_number().over(in_block) - 1)
+        .drop("block", "before")
+    )

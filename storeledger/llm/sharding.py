@@ -18,14 +18,14 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.llm.numbering import numbered
 from storeledger.sources.tables import read_table
 
 SHARDS = 40
 ATOMS = 1 << 16
-SLOT_BLOCKS = 1 << 12
 ROW_OVERHEAD = 16
 
 
@@ -88,24 +88,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     for row in filled:
         sizes[row["atom"]] = row["size"]
     shard = sum(((F.col("atom") >= cut).cast("int") for cut in contiguous_cuts(sizes, shards)), F.lit(0))
-    # Slots are numbered block by block, so no task has to sort a whole shard.
-    placed = rows.select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        shard.alias("shard"),
-        F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOT_BLOCKS)).cast("int").alias("block"),
-    )
-    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        placed.groupBy("shard", "block")
-        .count()
-        .select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    )
-    in_block = Window.partitionBy("shard", "block").orderBy("doc_id", "text_crc32")
-    return placed.join(blocks, ["shard", "block"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("before") + F.row_number().over(in_block) - 1).alias("slot")
-    )
+    placed = rows.select("doc_id", "size", "text_crc32", shard.alias("shard"))
+    return numbered(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
