@@ -1,4 +1,4 @@
-"""Gapless numbers within groups of any size."""
+"""Joins and gapless numbers that spread a group of any size over many tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCKS = 1 << 12
+PARTS = 16
+
+
+def spread_join(rows: DataFrame, values: DataFrame, key: str, by: str) -> DataFrame:
+    """Left join of ``rows`` with one row of ``values`` per ``key``.
+
+    The rows of a key are spread over ``PARTS`` tasks by a hash of column
+    ``by``, and ``values`` is repeated for each of them.
+    """
+    part = F.pmod(F.xxhash64(by), F.lit(PARTS))
+    copies = values.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", part).join(copies, [key, "part"], "left").drop("part")
 
 
 def numbered(rows: DataFrame, group: str, keys: list[str], name: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeledger.llm.numbering import numbered
+from storeledger.llm.hot_groups import numbered
 from storeledger.llm.text_arrays import TextBlock, text_slices
 from storeledger.sources.tables import read_table
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.llm.hot_groups import spread_join
 from storeledger.llm.text_arrays import TextBlock, covered, mix, repeated, text_slices
 from storeledger.sources.tables import read_table
 
@@ -28,7 +29,6 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_HOST_RATE = 0.5
-HOST_PARTS = 64
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -113,10 +113,7 @@ def judge_quality(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> Data
         (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     ).checkpoint()
-    # A large host's documents meet its one rate in HOST_PARTS tasks.
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(HOST_PARTS))
-    rates = host_rates(judged).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    return judged.withColumn("part", part).join(rates, ["source", "part"], "left").select(
+    return spread_join(judged, host_rates(judged), "source", "doc_id").select(
         "doc_id",
         *_COUNTS,
         "base_failed",

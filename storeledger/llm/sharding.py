@@ -21,7 +21,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.numbering import numbered
+from storeledger.llm.hot_groups import numbered
 from storeledger.sources.tables import read_table
 
 SHARDS = 40
