@@ -3,7 +3,8 @@
 Spaces and tabs at both ends are ignored. Integers are an optional sign and
 digits (leading zeros allowed) that fit the target width; prices are finite
 decimal numbers with an optional sign, fraction and exponent. Anything else -
-``2.0`` as a quantity, ``NaN``, ``n/a``, a decimal comma, an empty string -
+``2.0`` as a quantity, ``NaN``, ``n/a``, a decimal comma, a line break, an
+empty string -
 becomes null. Built from regular expressions and ``try_cast`` so the work stays
 inside Spark's generated code.
 """
@@ -14,13 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted for whole numbers and for prices.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_blanks(text: Column) -> Column:
     """Remove spaces and tabs at both ends."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _whole(text: Column, type_name: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.json_codec import encode_receipt, items_total
-from storeledger.operators.messages import valid_receipts
+from storeledger.operators.messages import keep_messages, parse_messages, valid_receipts
 from storeledger.schemas import MESSAGE_NAME
 
 WALK_IN_CUSTOMER = 0
@@ -32,43 +32,29 @@ def encode_receipts(receipts: DataFrame) -> DataFrame:
 def item_sales_totals(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Units, sales and receipts per article over fully valid messages.
 
-    Each message is first reduced inside its own row to one entry per distinct
-    article (units, sales), so ``receipts`` is a plain count after the explode and
-    a frequently sold article is aggregated partially on every task rather than
-    collected for a distinct count.
+    Lines are first summed per message and article, where the rows of a message
+    already are, so ``receipts`` is a plain count and an article sold very often
+    is aggregated partially on every task.
     """
-    receipts = valid_receipts(log, names_unique).select("items")
-    per_article = F.transform(
-        F.array_distinct(F.transform("items", lambda x: x["item_id"])),
-        lambda article: F.struct(
-            article.alias("item_id"),
-            F.aggregate(
-                F.filter("items", lambda x: x["item_id"] == article),
-                F.lit(0).cast("bigint"),
-                lambda acc, x: acc + x["quantity"].cast("bigint"),
-            ).alias("units"),
-            items_total(F.filter("items", lambda x: x["item_id"] == article)).alias("sales"),
-        ),
+    lines = valid_receipts(log, names_unique).select(*MESSAGE_NAME, F.inline("items"))
+    per_message = lines.groupBy(*MESSAGE_NAME, "item_id").agg(
+        F.sum("quantity").alias("units"), F.sum("total_price_paid").alias("sales")
     )
-    return (
-        receipts.select(F.inline(per_article))
-        .groupBy("item_id")
-        .agg(
-            F.sum("units").alias("units"),
-            F.sum("sales").alias("sales"),
-            F.count(F.lit(1)).alias("receipts"),
-        )
+    return per_message.groupBy("item_id").agg(
+        F.sum("units").alias("units"),
+        F.sum("sales").alias("sales"),
+        F.count(F.lit(1)).alias("receipts"),
     )
 
 
 def customer_spend(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Receipts and spend per identified customer; walk-in sales (customer 0) are left out."""
+    receipts = parse_messages(log, "full").select(
+        *MESSAGE_NAME, "reason", "customer_id", items_total(F.col("items")).alias("spend")
+    )
     return (
-        valid_receipts(log, names_unique)
+        keep_messages(receipts, "ok", names_unique)
         .where(F.col("customer_id") != WALK_IN_CUSTOMER)
         .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("receipts"),
-            F.sum(items_total(F.col("items"))).alias("spend"),
-        )
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("spend").alias("spend"))
     )

@@ -31,13 +31,18 @@ def resent_receipts(log: DataFrame) -> DataFrame:
     ``first_*`` name the earliest message holding the same bytes. Copies of one
     name are not resends. The earliest holder of each digest is found with a
     grouped ``min`` (partial per task, so a value repeated very often stays
-    cheap); the join back is split by AQE when one digest is hot.
+    cheap), and only digests held by two names or more are joined back; the join back is split by AQE when one digest is hot.
     """
     digests = log.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
         *MESSAGE_NAME, F.sha2(F.col("value"), 256).alias("_digest")
     )
-    firsts = digests.groupBy("_digest").agg(
-        F.min(F.struct(*MESSAGE_NAME)).alias("_first")
+    name = F.struct(*MESSAGE_NAME)
+    repeated = F.col("_first") != F.col("_last")
+    firsts = (
+        digests.groupBy("_digest")
+        .agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+        .where(repeated)
+        .drop("_last")
     )
     matched = digests.join(firsts, "_digest").where(
         F.struct(*MESSAGE_NAME) != F.col("_first")

@@ -5,8 +5,7 @@ message more than once (a landing that happened twice); such copies count once.
 A receipt resent by a producer has the same bytes at a new offset and is a new
 message that counts again.
 
-Parsing is a narrow transformation (preceded by a round-robin spread only when
-a scan has fewer splits than cores); ``distinct_messages`` shuffles on the
+Parsing is a narrow transformation; ``distinct_messages`` shuffles on the
 message name. Callers dedupe *after* reducing each message to a few columns, so
 that shuffle moves compact rows rather than JSON payloads.
 """
@@ -17,32 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import utc_date
-from storeledger.functions.json_codec import items_total, parse_value, reason
+from storeledger.functions.json_codec import FULL_REASONS, items_total, parse_value, reason
 from storeledger.schemas import MESSAGE_NAME
 
 PARSED = "_parsed"
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message name (copies of a name collapse to one)."""
-    return df.dropDuplicates(MESSAGE_NAME)
+    """One row per message name (copies of a name collapse to one).
 
-
-def spread_for_parsing(log: DataFrame) -> DataFrame:
-    """Spread a batch over all cores when its scan has fewer splits than cores.
-
-    Parsing JSON is the costly step, and it runs where the rows are read. A log
-    stored as many files already has a split per file and is left alone; a log
-    in a few large unsplittable row groups would otherwise be parsed by a few
-    tasks, so it is redistributed round-robin first.
+    A ``reason`` travels as its number: with columns of fixed width only, Spark
+    collapses the copies by hashing instead of sorting the log.
     """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    # Plans the scan to count its splits; no rows are read here.
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores)
+    if "reason" not in df.columns:
+        return df.dropDuplicates(MESSAGE_NAME)
+    names = F.array(*map(F.lit, FULL_REASONS))
+    numbered = df.withColumn("reason", F.array_position(names, F.col("reason")).cast("int"))
+    return numbered.dropDuplicates(MESSAGE_NAME).withColumn("reason", F.get(names, F.col("reason") - 1))
 
 
 def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = False) -> DataFrame:
@@ -53,7 +43,7 @@ def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = Fal
     ``store_id`` and ``items`` always; ``customer_id`` and ``receipt_id`` at the
     ``full`` level. Fields of a message that fails are not meaningful.
     """
-    parsed = spread_for_parsing(log).select(
+    parsed = log.select(
         *MESSAGE_NAME,
         "timestamp",
         "value",

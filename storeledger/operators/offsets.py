@@ -19,21 +19,6 @@ from storeledger.schemas import DEFAULT_TOPICS, MESSAGE_NAME
 # Offsets per block in ordered per-partition scans.
 DEFAULT_BLOCK = 1 << 20
 
-# Most rows a table may have to be broadcast to every task without further thought;
-# stored offsets grow with the number of partitions, not with the messages.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are left to the
-    planner (and AQE), which falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def offset_ranges(log: DataFrame) -> DataFrame:
     """First offset, exclusive end and distinct message count per topic partition."""
@@ -53,8 +38,7 @@ def stored_positions(stored_offsets: DataFrame, topics=DEFAULT_TOPICS) -> DataFr
 
 def _with_position(log: DataFrame, stored_offsets: DataFrame, topics, subscribed_only=True) -> DataFrame:
     names = log.where(F.col("topic").isin(list(topics))) if subscribed_only else log
-    stored = broadcast_if_bounded(stored_positions(stored_offsets, topics))
-    return names.join(stored, ["topic", "partition"], "left")
+    return names.join(stored_positions(stored_offsets, topics), ["topic", "partition"], "left")
 
 
 def _is_unread() -> F.Column:

@@ -84,13 +84,11 @@ def invalid_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Messages the totals jobs cannot use, with the first reason.
 
-    The whole log is committed as one batch into a daily-totals journal under
-    ``out``: unusable messages are written apart with their bytes and their
-    offsets count as consumed. Returns the quarantined names and reasons.
+    They are written to ``out`` with their bytes. Returns their names and reasons.
     """
-    journal = DailyTotalsJournal(spark, out or fresh_folder(spark, "quarantine"))
-    journal.commit(read_log(spark, folder), batch_id=0)
-    return journal.quarantine().select("topic", "partition", "offset", "reason")
+    out = out or fresh_folder(spark, "quarantine")
+    messages.quarantined_messages(read_log(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "reason")
 
 
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:

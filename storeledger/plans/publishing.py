@@ -21,7 +21,7 @@ from storeledger.functions.json_codec import items_total
 from storeledger.operators import exports
 from storeledger.operators.messages import keep_messages, parse_messages
 from storeledger.schemas import MESSAGE_NAME
-from storeledger.session import fresh_folder
+from storeledger.session import checkpointed, fresh_folder
 from storeledger.sinks.log_files import assign_dense_offsets, write_log_files
 from storeledger.sources.log_stream import read_log_stream
 from storeledger.sources.tables import read_heads, read_lines
@@ -60,7 +60,7 @@ def publish_receipts(spark: SparkSession, folder: str, out: str | None = None) -
     """Publish every valid exported receipt to the receipt topic; return the messages."""
     out = out or fresh_folder(spark, "publish")
     checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
-    checked = checked.checkpoint(eager=True)
+    checked = checkpointed(checked)
     publish(checked, out)
     return spark.read.parquet(topic_folder(out, DEFAULT_TOPIC)).select(
         "topic", "partition", "offset", "value"
@@ -93,7 +93,7 @@ def publish_and_read_back(
     """
     out = out or fresh_folder(spark, "publish-both")
     checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
-    checked = checked.checkpoint(eager=True)
+    checked = checkpointed(checked)
     parity = F.pmod(F.col("store_id"), F.lit(2))
     topic_of = F.when(parity == 1, F.lit(PARITY_TOPICS[1])).otherwise(F.lit(PARITY_TOPICS[0]))
     topics = publish(checked, out, topic_of=topic_of, partitions=partitions)

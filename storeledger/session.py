@@ -9,10 +9,12 @@ checkpoints, journals and staged files.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. UTC keeps reported dates independent of
 # the machine; AQE re-plans joins, coalesces shuffle partitions towards the
@@ -66,20 +68,32 @@ def build_session(
 def scratch_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). The
-    library never invents a machine-local folder: on a cluster every executor
-    must see the same path, so an unset value is an error.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). On a
+    cluster every executor must see the same path, so an unset value is an error
+    there; a session that runs inside one machine gets a temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="storeledger-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder; later reads don't compute it again."""
+    context = df.sparkSession.sparkContext
+    root = scratch_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -3,39 +3,44 @@
 A plain Parquet folder has no transactions, so the journal makes the *file* the
 unit of commit:
 
-* Every batch appends rows of two kinds: deltas ``(topic, partition, store_id,
-  date, total_sales_price)`` and one offset row per source partition
-  ``(topic, partition, next_offset)`` with a null ``store_id``.
+* Every batch appends rows of three kinds: deltas ``(topic, partition, store_id,
+  date, total_sales_price)``, the ranges of offsets it consumed ``(topic,
+  partition, first_offset, next_offset)``, and one position per source partition
+  ``(topic, partition, next_offset)``.
 * Rows are shuffled by ``(topic, partition)`` before the write, so all rows of a
   source partition - its totals and its new position - land in one file, which
   becomes visible whole or not at all. Files are sorted by store and date.
-* Before adding, each batch drops messages below the stored next offset of
-  their partition. A batch replayed after a crash (before, during or after the
-  write) or a full replay with a lost stream checkpoint therefore adds only
-  what was not committed.
+* Before adding, each batch drops messages whose offsets lie in a consumed range.
+  A batch replayed after a crash (before, during or after the write) or a full
+  replay with a lost stream checkpoint therefore adds only what was not
+  committed, and messages that arrive out of order are not taken for read ones.
 
 Stored totals are the journal's deltas summed per (store_id, date) with SQL
 addition semantics (a null stored total stays null); stored offsets are the
 greatest ``next_offset`` per partition. ``initialize`` loads existing totals and
 offsets as a baseline. ``reset`` starts a new *generation*: readers only see the
 newest one, so totals and offsets are truncated together without deleting files.
-``compact`` rewrites the current state as a new generation (run it with the
-writer stopped) to keep reads small as batches accumulate.
+``compact`` rewrites the current state into a folder of its own and then
+publishes it as a new generation (run it with the writer stopped), to keep reads
+small as batches accumulate.
 
 Conditions: one writer; files become visible atomically (the Hadoop output
-committer renames whole files); offsets of a partition arrive in order.
+committer renames whole files). Ranges are few when each batch brings whole
+stretches of offsets; scattered offsets stay right but take a row for each run.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.operators.messages import distinct_messages, parse_messages
-from storeledger.operators.offsets import BROADCAST_ROW_LIMIT
 from storeledger.operators.stored import null_propagating_sum, sales_for_date
 from storeledger.functions.json_codec import items_total
 from storeledger.schemas import DEFAULT_TOPICS, MESSAGE_NAME
@@ -46,6 +51,7 @@ JOURNAL_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
         T.StructField("next_offset", T.LongType()),
         T.StructField("store_id", T.IntegerType()),
         T.StructField("date", T.DateType()),
@@ -66,7 +72,18 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-GENERATIONS_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType())])
+# ``since`` is the first generation of the same history: compaction keeps it, a reset doesn't.
+GENERATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("generation", T.IntegerType()),
+        T.StructField("since", T.IntegerType()),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+FIRST_GENERATION = (1, 1, "generation=1")
+
+# Consumed ranges end at multiples of this, so they can be joined by block.
+OFFSET_BLOCK = 1 << 20
 
 JOURNAL_COLUMNS = [f.name for f in JOURNAL_SCHEMA.fields]
 
@@ -102,48 +119,53 @@ class DailyTotalsJournal:
         self.sales_date = sales_date
         # Metrics of the last commit: store-and-date rows written, partitions advanced.
         self.last_commit: dict = {}
-        self._generation: int | None = None
-        # Stored next offsets of the subscribed topics, read from the sink once
-        # per run and advanced after every successful append.
-        self._positions: dict[tuple[str, int], int] | None = None
+        self._generations: list[tuple[int, int, str]] | None = None
 
     # -- layout ---------------------------------------------------------------
     def _generations_path(self) -> str:
         return os.path.join(self.root, "generations")
 
-    def _data_path(self, generation: int) -> str:
-        return os.path.join(self.root, "data", f"generation={generation}")
+    def _data_path(self, folder: str) -> str:
+        return os.path.join(self.root, "data", folder)
 
-    def _quarantine_path(self, generation: int) -> str:
-        return os.path.join(self.root, "quarantine", f"generation={generation}")
+    def _quarantine_path(self, folder: str) -> str:
+        return os.path.join(self.root, "quarantine", folder)
 
     def refresh(self) -> None:
-        """Forget cached positions; the next batch reads them from the sink again."""
-        self._positions = None
-
-    def _write_generation(self, generation: int) -> None:
-        self.spark.createDataFrame([(generation,)], GENERATIONS_SCHEMA).write.mode(
-            "append"
-        ).parquet(self._generations_path())
-        self._generation = generation
-        self.refresh()
+        """Forget the cached generations; the next call reads them from the sink again."""
+        self._generations = None
+
+    def _history(self) -> list[tuple[int, int, str]]:
+        """The current generation and those it was compacted from, oldest first."""
+        if self._generations is None:
+            stored = read_parquet_or_empty(self.spark, self._generations_path(), GENERATIONS_SCHEMA)
+            known = sorted([FIRST_GENERATION, *(tuple(r) for r in stored.collect())])
+            self._generations = [g for g in known if g[0] >= known[-1][1]]
+        return self._generations
 
     def generation(self) -> int:
         """The current generation; a journal never reset is in generation 1."""
-        if self._generation is None:
-            latest = (
-                read_parquet_or_empty(self.spark, self._generations_path(), GENERATIONS_SCHEMA)
-                .agg(F.max("generation"))
-                .first()[0]
-            )
-            self._generation = 1 if latest is None else int(latest)
-        return self._generation
+        return self._history()[-1][0]
+
+    def _folder(self) -> str:
+        return self._history()[-1][2]
+
+    def _publish_generation(self, folder: str, since: int | None = None) -> None:
+        number = self.generation() + 1
+        row = (number, since or number, folder)
+        self.spark.createDataFrame([row], GENERATIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._generations_path()
+        )
+        self.refresh()
 
     # -- reads ----------------------------------------------------------------
     def rows(self) -> DataFrame:
-        return read_parquet_or_empty(
-            self.spark, self._data_path(self.generation()), JOURNAL_SCHEMA
-        )
+        return read_parquet_or_empty(self.spark, self._data_path(self._folder()), JOURNAL_SCHEMA)
+
+    def _all_rows(self, path_of, schema: T.StructType) -> DataFrame:
+        """Rows of every generation of the current history."""
+        parts = [read_parquet_or_empty(self.spark, path_of(f), schema) for _, _, f in self._history()]
+        return reduce(DataFrame.unionAll, parts)
 
     def sales(self) -> DataFrame:
         """Stored totals: store_id, date, total_sales_price."""
@@ -166,8 +188,8 @@ class DailyTotalsJournal:
     def batch_counts(self) -> DataFrame:
         """Per committed batch: store-and-date rows written and source partitions advanced."""
         return (
-            self.rows()
-            .where(F.col("batch_id") >= 0)
+            self._all_rows(self._data_path, JOURNAL_SCHEMA)
+            .where((F.col("batch_id") >= 0) & F.col("first_offset").isNull())
             .groupBy("batch_id")
             .agg(
                 F.count_if(F.col("store_id").isNotNull()).alias("upserts"),
@@ -177,17 +199,14 @@ class DailyTotalsJournal:
 
     def quarantine(self) -> DataFrame:
         """Messages set aside as unusable, one row per message."""
-        q = read_parquet_or_empty(
-            self.spark, self._quarantine_path(self.generation()), QUARANTINE_SCHEMA
-        )
-        return distinct_messages(q)
+        return distinct_messages(self._all_rows(self._quarantine_path, QUARANTINE_SCHEMA))
 
     def sales_for(self, day=None) -> DataFrame:
         """Stored totals of one date (default: today in the session time zone)."""
         return sales_for_date(self.sales(), day)
 
     # -- writes ---------------------------------------------------------------
-    def _append(self, rows: DataFrame, by=("topic", "partition")) -> None:
+    def _append(self, rows: DataFrame, by=("topic", "partition"), folder: str | None = None) -> None:
         shuffled = (
             rows.repartition(self.write_partitions, *by)
             if self.write_partitions
@@ -200,82 +219,81 @@ class DailyTotalsJournal:
         ).observe(
             metrics,
             F.count_if(F.col("store_id").isNotNull()).alias("upserts"),
-            F.count_if(F.col("store_id").isNull() & F.col("topic").isNotNull()).alias(
-                "partitions"
-            ),
-        ).write.mode("append").parquet(self._data_path(self.generation()))
+            F.count_if(
+                F.col("store_id").isNull() & F.col("topic").isNotNull() & F.col("first_offset").isNull()
+            ).alias("partitions"),
+            # A row limit per file would split a partition's totals from its offsets.
+        ).write.mode("append").option("maxRecordsPerFile", 0).parquet(
+            self._data_path(folder or self._folder())
+        )
         self.last_commit = dict(metrics.get)
 
+    def _complete(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows with every journal column, null where they have none."""
+        have = {**{c: F.col(c) for c in rows.columns}, "batch_id": F.lit(batch_id)}
+        return rows.select(
+            *(have.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in JOURNAL_SCHEMA.fields)
+        )
+
     def initialize(self, totals: DataFrame | None = None, offsets: DataFrame | None = None) -> None:
-        """Load stored totals and offsets as the journal's starting state."""
+        """Load stored totals and offsets as the journal's starting state.
+
+        Everything below a stored offset counts as consumed.
+        """
         parts = []
         if totals is not None:
-            parts.append(
-                totals.select(
-                    F.lit(None).cast("string").alias("topic"),
-                    F.lit(None).cast("int").alias("partition"),
-                    F.lit(None).cast("long").alias("next_offset"),
-                    F.col("store_id").cast("int"),
-                    F.col("date").cast("date"),
-                    F.col("total_sales_price").cast("double"),
-                    F.lit(-1).cast("long").alias("batch_id"),
-                )
-            )
+            parts.append(totals.select("store_id", "date", "total_sales_price"))
         if offsets is not None:
-            parts.append(
-                offsets.select(
-                    "topic",
-                    F.col("partition").cast("int"),
-                    F.col("offset").cast("long").alias("next_offset"),
-                    F.lit(None).cast("int").alias("store_id"),
-                    F.lit(None).cast("date").alias("date"),
-                    F.lit(None).cast("double").alias("total_sales_price"),
-                    F.lit(-1).cast("long").alias("batch_id"),
-                )
-            )
+            parts.append(offsets.select("topic", "partition", F.col("offset").alias("next_offset")))
         if parts:
-            rows = parts[0]
-            for extra in parts[1:]:
-                rows = rows.unionByName(extra)
+            rows = reduce(DataFrame.unionByName, [self._complete(part, -1) for part in parts])
             # Baseline totals carry no source partition; spread them by key.
             self._append(rows, by=("store_id", "date", "topic", "partition"))
-            self.refresh()
 
     def reset(self) -> None:
         """Truncate totals and offsets together by starting a new generation."""
-        self._write_generation(self.generation() + 1)
+        self._publish_generation(uuid.uuid4().hex)
 
     def compact(self) -> None:
-        """Rewrite the current state as one baseline in a new generation (writer stopped)."""
-        state_totals = self.sales().checkpoint(eager=True)
-        state_offsets = self.offsets().checkpoint(eager=True)
-        self._write_generation(self.generation() + 1)
-        self.initialize(state_totals, state_offsets)
+        """Rewrite the current state as one baseline in a new generation (writer stopped).
+
+        The new generation is published last: a run that dies before leaves the
+        journal as it was.
+        """
+        folder = uuid.uuid4().hex
+        rows = self.rows().where(F.col("store_id").isNull() & F.col("topic").isNotNull())
+        block = Window.partitionBy("topic", "partition", "block").orderBy("first_offset", "next_offset")
+        reached = F.max("next_offset").over(block.rowsBetween(Window.unboundedPreceding, -1))
+        ranges = (
+            rows.where("first_offset is not null")
+            .withColumn("block", F.floor(F.col("first_offset") / OFFSET_BLOCK))
+            .withColumn("new", F.coalesce(F.col("first_offset") > reached, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("new").over(block))
+            .groupBy("topic", "partition", "block", "run")
+            .agg(F.min("first_offset").alias("first_offset"), F.max("next_offset").alias("next_offset"))
+            .drop("block", "run")
+        )
+        floors = rows.where("first_offset is null and batch_id < 0").select("topic", "partition", "next_offset")
+        state = [self._complete(part, -1) for part in (self.sales(), ranges, floors.distinct())]
+        self._append(
+            reduce(DataFrame.unionByName, state), by=("store_id", "date", "topic", "partition"), folder=folder
+        )
+        self._publish_generation(folder, since=self._history()[0][0])
 
     # -- the commit -----------------------------------------------------------
     def stored_positions(self) -> dict[tuple[str, int], int]:
-        """Next offset per subscribed (topic, partition), as stored in the sink.
-
-        One row per topic partition, so it is small whatever the data volume; it
-        is read from the journal on the first batch of a run and kept current
-        after each commit, instead of re-reading a growing journal every batch.
-        """
-        if self._positions is None:
-            rows = (
-                self.offsets()
-                .where(F.col("topic").isin(list(self.topics)) & F.col("offset").isNotNull())
-                .collect()
-            )
-            self._positions = {(r["topic"], r["partition"]): r["offset"] for r in rows}
-        return self._positions
+        """Next offset per subscribed (topic, partition): one row each, whatever the data volume."""
+        stored = self.offsets().where(F.col("topic").isin(list(self.topics)) & F.col("offset").isNotNull())
+        return {(r["topic"], r["partition"]): r["offset"] for r in stored.collect()}
 
     def starting_offsets(self, partitions: dict[str, list[int]] | None = None) -> dict:
         """Stored positions as a broker ``startingOffsets`` mapping ``{topic: {partition: offset}}``.
 
         ``partitions`` lists each subscribed topic's partitions; those without a
-        stored position start at their earliest offset (-2). Starting from here
-        only saves re-reading the log: the batch guard skips consumed messages
-        whatever the start.
+        stored position start at their earliest offset (-2). A broker delivers a
+        partition in order, so nothing unread lies below its position. Starting
+        from here only saves re-reading the log: the batch guard skips consumed
+        messages whatever the start.
         """
         out: dict[str, dict[int, int]] = {}
         for (topic, partition), offset in self.stored_positions().items():
@@ -285,26 +303,30 @@ class DailyTotalsJournal:
                 out.setdefault(topic, {}).setdefault(partition, -2)
         return out
 
-    def _positions_frame(self, positions: dict[tuple[str, int], int]) -> DataFrame:
-        return self.spark.createDataFrame(
-            [(t, p, o) for (t, p), o in positions.items()],
-            "topic string, partition int, _stored long",
-        )
-
     def unread(self, batch: DataFrame) -> DataFrame:
-        """Batch rows at or past the stored next offset of their (subscribed) partition."""
-        positions = self.stored_positions()
-        subscribed = batch.where(F.col("topic").isin(list(self.topics)))
-        if not positions:
-            return subscribed
-        stored = self._positions_frame(positions)
-        if len(positions) <= BROADCAST_ROW_LIMIT:
-            stored = F.broadcast(stored)
-        return (
-            subscribed.join(stored, ["topic", "partition"], "left")
-            .where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored")))
-            .drop("_stored")
+        """Batch rows of subscribed topics whose offset was not consumed before."""
+        keys = ["topic", "partition"]
+        consumed = self.rows().where(F.col("store_id").isNull() & F.col("topic").isin(list(self.topics)))
+        floors = (
+            consumed.where("first_offset is null and batch_id < 0")
+            .groupBy(*keys)
+            .agg(F.max("next_offset").alias("_floor"))
+        )
+        ranges = consumed.where("first_offset is not null").select(
+            *keys,
+            F.floor(F.col("first_offset") / OFFSET_BLOCK).alias("_block"),
+            F.col("first_offset").alias("_first"),
+            F.col("next_offset").alias("_next"),
+        )
+        fresh = (
+            batch.where(F.col("topic").isin(list(self.topics)))
+            .join(floors, keys, "left")
+            .where(F.col("_floor").isNull() | (F.col("offset") >= F.col("_floor")))
+            .withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK))
         )
+        same = reduce(and_, (fresh[k] == ranges[k] for k in [*keys, "_block"]))
+        inside = (fresh["offset"] >= ranges["_first"]) & (fresh["offset"] < ranges["_next"])
+        return fresh.join(ranges, same & inside, "left_anti").select(*batch.columns)
 
     def decode_unread(self, batch: DataFrame) -> DataFrame:
         """The unread part of a batch, one compact row per message with its reason."""
@@ -323,46 +345,31 @@ class DailyTotalsJournal:
         # ``reason`` never reach the parse.
         return compact if self.names_unique else distinct_messages(compact)
 
-    def journal_rows(
-        self, decoded: DataFrame, batch_id: int, advanced: dict | None = None
-    ) -> DataFrame:
-        """Deltas per (source partition, store, date) plus one offset row per partition.
+    def journal_rows(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Deltas per (source partition, store, date), consumed ranges and positions.
 
-        ``advanced`` maps (topic, partition) to the next offset after this batch;
-        when omitted it is computed from ``decoded``.
+        Every message read counts as consumed, usable or not.
         """
+        keys = ["topic", "partition"]
         deltas = (
             decoded.where(F.col("reason").isNull())
-            .groupBy("topic", "partition", "store_id", "date")
+            .groupBy(*keys, "store_id", "date")
             .agg(F.sum("receipt_total").alias("total_sales_price"))
-            .select(
-                "topic",
-                "partition",
-                F.lit(None).cast("long").alias("next_offset"),
-                "store_id",
-                "date",
-                "total_sales_price",
-            )
         )
-        # Every read message advances its partition, usable or not.
-        if advanced is None:
-            positions = decoded.groupBy("topic", "partition").agg(
-                (F.max("offset") + 1).alias("next_offset")
-            )
-        else:
-            positions = self.spark.createDataFrame(
-                [(t, p, o) for (t, p), o in advanced.items()],
-                "topic string, partition int, next_offset long",
-            )
-        positions = positions.select(
-            "topic",
-            "partition",
-            "next_offset",
-            F.lit(None).cast("int").alias("store_id"),
-            F.lit(None).cast("date").alias("date"),
-            F.lit(None).cast("double").alias("total_sales_price"),
+        # Offsets without a gap keep the same distance from their rank.
+        block = [*keys, F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")]
+        in_block = Window.partitionBy(*keys, "block").orderBy("offset")
+        ranges = (
+            decoded.select(*block, "offset")
+            .withColumn("run", F.col("offset") - F.row_number().over(in_block))
+            .groupBy(*keys, "block", "run")
+            .agg(F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("next_offset"))
+            .drop("block", "run")
+        )
+        positions = decoded.groupBy(*keys).agg((F.max("offset") + 1).alias("next_offset"))
+        return reduce(
+            DataFrame.unionByName, [self._complete(part, batch_id) for part in (deltas, ranges, positions)]
         )
-        return deltas.unionByName(positions).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     @staticmethod
     def quarantine_rows(decoded: DataFrame, batch_id: int) -> DataFrame:
@@ -377,7 +384,7 @@ class DailyTotalsJournal:
     def write_quarantine(self, quarantined: DataFrame) -> None:
         # Unusable messages are few: spread by name, AQE packs them into a few files.
         quarantined.repartition(*MESSAGE_NAME).write.mode("append").parquet(
-            self._quarantine_path(self.generation())
+            self._quarantine_path(self._folder())
         )
 
     def append_rows(self, rows: DataFrame) -> None:
@@ -394,13 +401,6 @@ class DailyTotalsJournal:
         ):
             decoded = decoded.persist()
         try:
-            # New positions: one small row per topic partition read in this batch.
-            advanced = {
-                (r["topic"], r["partition"]): r["next_offset"]
-                for r in decoded.groupBy("topic", "partition")
-                .agg((F.max("offset") + 1).alias("next_offset"))
-                .collect()
-            }
             quarantined = self.quarantine_rows(decoded, batch_id)
             if self.on_invalid == "fail":
                 bad = quarantined.select(*MESSAGE_NAME, "reason").first()
@@ -409,12 +409,6 @@ class DailyTotalsJournal:
             # Quarantine first: a replay may write a message again, and readers
             # collapse copies, so the journal append stays the commit point.
             self.write_quarantine(quarantined)
-            self.append_rows(self.journal_rows(decoded, batch_id, advanced))
-        except BaseException:
-            self.refresh()
-            raise
+            self.append_rows(self.journal_rows(decoded, batch_id))
         finally:
             decoded.unpersist()
-        positions = self.stored_positions()
-        for key, offset in advanced.items():
-            positions[key] = max(offset, positions.get(key, offset))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeledger.operators.offsets import broadcast_if_bounded
 from storeledger.schemas import ENVELOPE
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
@@ -41,11 +40,11 @@ def assign_dense_offsets(df: DataFrame, partitions: int) -> DataFrame:
     gathered (one small row per task), prefix-summed, and added to the row's
     position inside its task. Row ``i`` goes to partition ``i % partitions`` at
     offset ``i // partitions``, so every partition's offsets run from 0 without
-    gaps. ``df`` is checkpointed first so task ids and row order are stable.
+    gaps. ``df`` must be read from files or a checkpoint without a shuffle, so that
+    task ids and row order are the same in every pass.
     """
-    staged = df.checkpoint(eager=True)
     pid = F.spark_partition_id().cast("long")
-    located = staged.select(
+    located = df.select(
         "*",
         pid.alias("_task"),
         (F.monotonically_increasing_id() - F.shiftleft(pid, 33)).alias("_pos"),
@@ -59,7 +58,7 @@ def assign_dense_offsets(df: DataFrame, partitions: int) -> DataFrame:
             F.lit(0),
         ).alias("_base"),
     )
-    numbered = located.join(broadcast_if_bounded(bases), "_task").withColumn(
+    numbered = located.join(bases, "_task").withColumn(
         "_rank", F.col("_base") + F.col("_pos")
     )
     return numbered.select(
@@ -79,15 +78,15 @@ def write_log_files(
     """Append envelopes to a topic folder in offset order; returns the number of slices.
 
     Each (topic, partition)'s offsets are cut into ``slices`` equal ranges,
-    written one after another. Within a slice, a topic partition's rows go to one
-    file, sorted by offset. ``only_slices`` writes a subset of the slices, so a
+    written one after another. Within a slice, files hold separate ranges of
+    offsets, sorted. ``only_slices`` writes a subset of the slices, so a
     caller can publish the log in steps.
     """
     env = as_envelopes(envelopes)
     bounds = env.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
-    sliced = env.join(broadcast_if_bounded(bounds), ["topic", "partition"]).withColumn(
+    sliced = env.join(bounds, ["topic", "partition"]).withColumn(
         "_slice",
         F.floor(
             (F.col("offset") - F.col("_lo")) * F.lit(slices) / (F.col("_hi") - F.col("_lo") + 1)
@@ -101,10 +100,9 @@ def write_log_files(
     try:
         for i in chosen:
             part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
-            if files_per_slice:
-                part = part.repartition(files_per_slice, "topic", "partition")
-            else:
-                part = part.repartition("topic", "partition")
+            # Ranges of offsets, so several tasks share a large topic partition.
+            files = [files_per_slice] if files_per_slice else []
+            part = part.repartitionByRange(*files, "topic", "partition", "offset")
             part.sortWithinPartitions("topic", "partition", "offset").write.mode(
                 "append"
             ).parquet(folder)

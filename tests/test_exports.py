@@ -8,8 +8,7 @@ from collections import defaultdict
 import pytest
 
 import brute_force as bf
-from conftest import data_dir
-from helpers import assert_keyed_close, keyed
+from helpers import assert_keyed_close, data_dir, keyed
 from storeledger.operators import exports
 from storeledger.plans import publishing
 from storeledger.sources.tables import read_heads, read_lines
@@ -69,7 +68,7 @@ def test_coerce_odd_text():
 def test_coerce_lines_match_plain_rules(spark):
     # Made-up line texts covering the accepted and rejected forms.
     texts = [" 12.50 ", "1e3", "-0.5", ".5", "5.", "NaN", "n/a", "1,50", "", None, "1e999",
-             "+2E-2", "\t3\t", "inf", "0x10"]
+             "+2E-2", "\t3\t", "inf", "0x10", "12\n", "12 \n", "12\r", "\n12", "1.5\r\n"]
     rows = [(1, 1, i + 1, 10, t, t) for i, t in enumerate(texts)]
     lines = spark.createDataFrame(
         rows, "store_id int, receipt_id bigint, line_no int, item_id bigint, quantity string, total_price_paid string"

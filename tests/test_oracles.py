@@ -9,8 +9,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_dir
-from helpers import close
+from helpers import close, data_dir
 from storeledger.operators import audits, exports, offsets, stored
 from storeledger.plans import batch, publishing
 

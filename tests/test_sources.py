@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from storeledger.plans import batch
 from storeledger.sinks.log_files import for_kafka, kafka_write_options
 from storeledger.sources.log_stream import kafka_source_options

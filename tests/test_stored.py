@@ -7,8 +7,7 @@ import datetime as dt
 import pytest
 
 import brute_force as bf
-from conftest import data_dir
-from helpers import assert_keyed_close, keyed
+from helpers import assert_keyed_close, data_dir, keyed
 from storeledger.operators import offsets, stored, totals
 from storeledger.sources.tables import read_log, read_stored_offsets, read_stored_totals
 

@@ -7,8 +7,7 @@ import json
 import pytest
 
 import brute_force as bf
-from conftest import data_dir
-from helpers import assert_keyed_close, keyed
+from helpers import assert_keyed_close, data_dir, keyed
 from storeledger.operators import articles, messages, totals
 from storeledger.sources.tables import read_log
 

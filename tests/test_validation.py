@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from brute_force import first_reason
 from storeledger.operators import messages
 from storeledger.schemas import ENVELOPE
