@@ -21,6 +21,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,54 +31,77 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.hot_groups import numbered
 from storeledger.llm.text_arrays import TextBlock, text_slices
+from storeledger.session import checkpointed
 from storeledger.sources.tables import read_table
 
 CAPACITY = 2048
 STEP = 8
 END_TOKEN = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 3_000_000
 MAX_PIVOTS = 10_000
 
 Pattern = tuple[dict[int, int], int]
 
 
-@cache
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 class WordTokens:
     """Token ids of words, for tokenizers that never join words across white space.
 
-    Each distinct word is encoded once and kept until ``CACHED_WORDS`` are held.
+    Each distinct word is encoded once and kept, by its 64-bit hash, until
+    ``CACHED_WORDS`` are held.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
-        self.known: dict[bytes, np.ndarray] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.begins = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        while self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used : self.used + len(flat)] = flat
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, self.used + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.used += len(flat)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words of the texts, and where each text begins among them."""
         if not len(block.starts):
             return np.zeros(0, np.uint32), np.zeros(len(block.counts) + 1, np.int64)
-        _, at, word = np.unique(block.word_hashes(), return_index=True, return_inverse=True)
-        data = block.data.tobytes()
-        words = [data[a:b] for a, b in zip(block.starts[at].tolist(), block.ends[at].tolist())]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32) for e in encoded)))
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        begins = np.cumsum(sizes) - sizes
-        lengths = sizes[word]
-        ends = np.cumsum(lengths)
-        gather = np.arange(ends[-1]) + np.repeat(begins[word] - (ends - lengths), lengths)
-        return np.concatenate(ids)[gather], np.append(0, ends)[block.first]
+        hashes, first, word = np.unique(block.word_hashes(), return_index=True, return_inverse=True)
+        if len(self.hashes) > CACHED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if new.any():
+            data = block.data.tobytes()
+            spans = zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist())
+            self._learn(hashes[new], [data[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.hashes, hashes)
+        lengths = self.sizes[at][word]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        gather = np.arange(ends[-1]) + np.repeat(self.begins[at][word] - (ends - lengths), lengths)
+        return self.ids[gather], np.append(0, ends)[block.first]
+
+
+@cache
+def _word_tokens(definition: str) -> WordTokens:
+    """One per Python worker, which outlives its tasks."""
+    return WordTokens(definition)
 
 
 def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
@@ -85,7 +109,7 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY) ->
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = _word_tokens(shared.value)
         for part in text_slices(batches):
             ids, bounds = tokens.encode(TextBlock(part.column("text")))
             texts = len(bounds) - 1
@@ -174,7 +198,7 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY) -
     """The pieces of all documents with the sequence that holds each and its offset there."""
     pieces = cut_documents(docs, definition, capacity).withColumn(
         "width", F.ceil(F.col("length") / STEP).cast("int")
-    ).checkpoint()
+    ).transform(checkpointed)
     counts = {r["width"]: r["count"] for r in pieces.groupBy("width").count().collect()}
     widest = capacity // STEP
     demand = np.array([counts.get(w, 0) for w in range(1, widest + 1)], np.int64)
