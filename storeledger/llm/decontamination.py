@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.session import checkpointed
 from storeledger.sources.tables import read_table
 
 MASKS = ("11011011", "11101101")
@@ -70,7 +71,7 @@ def _aligned_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("seed is not null")
         .select("item", "seed", F.col("at").alias("item_at"))
         .distinct()
-        .checkpoint()
+        .transform(checkpointed)
     )
     blocks = -(-seeds.count() // SEEDS_PER_BLOCK) or 1
     placed = _placed_seeds(docs, "id")

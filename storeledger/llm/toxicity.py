@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.labelled_sample import fitting_sample, held_out
 from storeledger.llm.text_arrays import TextBlock, text_slices
+from storeledger.session import checkpointed
 from storeledger.sources.tables import read_table
 
 STEM_LETTERS = range(4, 10)
@@ -224,7 +225,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted of every document; labels has ``doc_id`` and ``toxic``."""
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # At most SAMPLE_DOCS labels, so the broadcast is bounded.
-    sample = docs.select("doc_id", "text").join(F.broadcast(fitting_sample(usable)), "doc_id").checkpoint()
+    sample = docs.select("doc_id", "text").join(F.broadcast(fitting_sample(usable)), "doc_id").transform(checkpointed)
     terms = learn_terms(sample)
     weights = learn_weights(sample, terms)
 
