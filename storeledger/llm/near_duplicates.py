@@ -10,8 +10,9 @@ corpus shares, are skipped. Pairs that meet are kept if enough coordinates
 agree, and are then confirmed on the full sets.
 
 A posting of many copies never yields all of its pairs. Its sets are compared
-with one of them, then with another, and only what is still apart after that is
-compared pair by pair: pairs inside one class cannot change any class.
+with one of them, then with another. Only sets that are still apart after that,
+and share one of their rarest shingles, are all compared, in blocks of bounded
+size: pairs inside one class cannot change any class.
 
 Words are taken in lower case (A-Z). A text of fewer than five words is one
 shingle. Texts without words, and null texts, belong to no class but their own.
@@ -26,17 +27,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.hot_groups import spread_join
 from storeledger.llm.text_arrays import TextBlock, mix, text_slices
+from storeledger.session import checkpointed
 from storeledger.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 COORDINATES = 32
 MIN_MATCHES = 13
+BLOCK_SETS = 1000
 
 _MULTIPLIERS = np.random.RandomState(77).randint(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -117,12 +121,44 @@ def rare_postings(sets: DataFrame) -> DataFrame:
     )
 
 
+def rare_shingles(full: DataFrame) -> DataFrame:
+    """posting and set_id: the rarest shingles of each set, enough to meet every set that overlaps enough.
+
+    Two sets of which ``MIN_PERCENT`` overlap can't both have all of their
+    common shingles outside their rarest quarter.
+    """
+    shingles = full.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("posting"))
+    counts = shingles.groupBy("posting").agg(F.count("*").alias("n"))
+    rarest_first = Window.partitionBy("set_id").orderBy("n", "posting")
+    least_common = F.ceil(F.col("size") * MIN_PERCENT / 100)
+    return (
+        shingles.join(counts, "posting")
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where((F.col("n") > 1) & (F.col("rank") <= F.col("size") - least_common + 1))
+        .select("posting", "set_id")
+    )
+
+
+def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    """The postings whose sets are in more than one class, with one chosen set ``a`` for each posting."""
+    rows = spread_join(postings, classes, "set_id", "posting")
+    rows = rows.withColumn("class", F.coalesce("class", "set_id")).transform(checkpointed)
+    order = F.xxhash64("set_id", "posting")
+    apart = rows.groupBy("posting").agg(
+        F.min("class").alias("low"),
+        F.max("class").alias("high"),
+        F.min_by("set_id", order).alias("a"),
+        F.min_by("class", order).alias("class_of_a"),
+    )
+    return rows.join(apart.where("low != high").drop("low", "high"), "posting")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """set_id and class (its smallest set_id) of every set with a link; links has ``a`` and ``b``."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().transform(checkpointed)
     labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
         F.col("a").alias("set_id"), F.least("a", "b").alias("class")
-    ).checkpoint()
+    ).transform(checkpointed)
     while True:
         near = (
             both.join(labels.withColumnRenamed("set_id", "b"), "b")
@@ -132,13 +168,66 @@ def connected(links: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "set_id").select("set_id", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         parents = labels.select(F.col("set_id").alias("class"), F.col("class").alias("parent"))
-        labels = lower.join(parents, "class").select("set_id", "old", F.least("class", "parent").alias("class")).checkpoint()
+        labels = lower.join(parents, "class").select("set_id", "old", F.least("class", "parent").alias("class")).transform(checkpointed)
         done = labels.where("old != class").isEmpty()
         labels = labels.drop("old")
         if done:
             return labels
 
 
+def _new_links(group: pa.Table) -> pa.Table:
+    """Enough links between sets of different classes to join all classes that belong together.
+
+    The group has set_id, class and shingles. Each set is compared with all
+    others at once, through the lists of sets that hold each of its shingles.
+    """
+    sets = group["shingles"].combine_chunks()
+    owner = np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy())
+    _, shingle = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    holders = owner[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(np.bincount(shingle))
+    sizes = np.bincount(owner, minlength=len(sets))
+    _, label = np.unique(group["class"].to_numpy(), return_inverse=True)
+    links = []
+    for one, own in enumerate(np.split(shingle, np.cumsum(sizes)[:-1])):
+        lists = [holders[ends[k - 1] if k else 0 : ends[k]] for k in own.tolist()]
+        common = np.bincount(np.concatenate(lists), minlength=len(sets))
+        alike = 100 * common >= MIN_PERCENT * (sizes + sizes[one] - common)
+        for other in np.flatnonzero(alike & (label != label[one])).tolist():
+            if label[other] != label[one]:
+                label[label == label[other]] = label[one]
+                links.append((one, other))
+    ids = group["set_id"].to_numpy()
+    one, other = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": ids[one], "b": ids[other]})
+
+
+def _compared_in_blocks(met: DataFrame, full: DataFrame) -> DataFrame:
+    """Links between the sets that share a posting but no class; met has posting, set_id, class and a.
+
+    Sets that can be linked, directly or through others, form a group. A group
+    is cut into blocks of about ``BLOCK_SETS``, and each two of its blocks are
+    compared in one task, so no task holds a whole group and no pair becomes a row.
+    """
+    around = met.select("a", F.col("set_id").alias("b")).where("a != b").distinct()
+    groups = connected(around).withColumnRenamed("class", "group")
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return checkpointed(
+        met.select("set_id", "class")
+        .distinct()
+        .join(full, "set_id")
+        .join(groups, "set_id")
+        .join(blocks, "group")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "group", F.least(block, "other").alias("low"), F.greatest(block, "other").alias("high"), "set_id", "class", "shingles"
+        )
+        .groupBy("group", "low", "high")
+        .applyInArrow(_new_links, "a long, b long")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
     """The pairs whose signatures agree often enough and whose full sets overlap enough."""
 
@@ -151,7 +240,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
     likely = beside(pairs, sets, "signature").where(matches >= MIN_MATCHES).select("a", "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return beside(likely, full, "shingles").where(100 * common >= MIN_PERCENT * union).select("a", "b").checkpoint()
+    return beside(likely, full, "shingles").where(100 * common >= MIN_PERCENT * union).select("a", "b").transform(checkpointed)
 
 
 def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -159,45 +248,35 @@ def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``sets`` has set_id and signature, ``texts`` one text for each set_id.
     """
-    postings = rare_postings(sets).checkpoint()
+    postings = rare_postings(sets).transform(checkpointed)
     met = postings.select("set_id").distinct()
-    full = shingle_sets(texts.join(met.hint("shuffle_hash"), "set_id", "left_semi")).checkpoint()
-
-    def with_classes(links: DataFrame) -> DataFrame:
-        """The postings whose sets are still in more than one class."""
-        rows = spread_join(postings, connected(links), "set_id", "posting")
-        rows = rows.withColumn("class", F.coalesce("class", "set_id")).checkpoint()
-        apart = rows.groupBy("posting").agg(
-            F.min("class").alias("low"),
-            F.max("class").alias("high"),
-            F.min_by("set_id", F.xxhash64("set_id", "posting")).alias("a"),
-        )
-        return rows.join(apart.where("low != high").select("posting", "a"), "posting")
+    full = shingle_sets(texts.join(met.hint("shuffle_hash"), "set_id", "left_semi")).transform(checkpointed)
 
     # First one partner for each set, then one for each posting, then all that are still apart.
     first = postings.groupBy("posting").agg(F.min("set_id").alias("a"))
     nearest = postings.join(first, "posting").groupBy("set_id").agg(F.min("a").alias("a"))
     links = _confirmed(nearest.select("a", F.col("set_id").alias("b")).where("a != b"), sets, full)
-    apart = with_classes(links).select("a", F.col("set_id").alias("b")).where("a != b").distinct()
+    apart = _still_apart(postings, connected(links)).select("a", F.col("set_id").alias("b")).where("a != b").distinct()
     links = links.union(_confirmed(apart, sets, full))
-    left = with_classes(links)
-    one, other = (left.select("posting", F.col("set_id").alias(s), F.col("class").alias(f"class_{s}")) for s in "ab")
-    rest = one.join(other, "posting").where("class_a < class_b").select("a", "b").distinct()
-    return connected(links.union(_confirmed(rest, sets, full)))
+    classes = connected(links)
+    left = _still_apart(postings, classes).select("set_id").distinct()
+    met = _still_apart(rare_shingles(full.join(left, "set_id", "left_semi")), classes)
+    rest = _compared_in_blocks(met, full)
+    return connected(links.union(rest))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("id"))
-    sketches = sketch(keyed).checkpoint()
+    sketches = sketch(keyed).transform(checkpointed)
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature")
-    ).checkpoint()
+    ).transform(checkpointed)
     texts = keyed.join(sets.select("id", "set_id").hint("shuffle_hash"), "id").select("set_id", "text")
     classes = link_sets(sets, texts)
     rows = spread_join(sketches.select("doc_id", "n_shingles", "set_id"), classes, "set_id", "doc_id")
-    rows = rows.withColumn("class", F.coalesce("class", "set_id")).checkpoint()
-    names = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id")).checkpoint()
+    rows = rows.withColumn("class", F.coalesce("class", "set_id")).transform(checkpointed)
+    names = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id")).transform(checkpointed)
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return spread_join(rows, names, "class", "doc_id").select(
         "doc_id",

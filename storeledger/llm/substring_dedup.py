@@ -137,7 +137,7 @@ def _pack(part: pa.RecordBatch, window: int, busy: np.ndarray, groups: int) -> p
         np.concatenate([first - block.first[owner], np.full(len(kept), -1)]),
         np.concatenate([windows, windows[kept]]),
     )
-    codec = pa.Codec("zstd", compression_level=1)
+    codec = pa.Codec("zstd", compression_level=6)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(route[order][cuts], pa.int64()),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from odd_rows import odd_documents, odd_table, random_words
 
+from storeledger.llm import near_duplicates as near_duplicates_module
 from storeledger.llm.near_duplicates import near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,7 +45,9 @@ def test_odd_rows(spark):
     assert classes(odd_table(spark, [])) == {}
 
 
-def test_edited_copies_and_shared_passages(spark):
+@pytest.mark.parametrize("block", [1000, 7])
+def test_edited_copies_and_shared_passages(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_SETS", block)
     rng = random.Random(9)
     bases = [random_words(rng, rng.choice([3, 30, 90, 200]), 3000) for _ in range(25)]
     passage = random_words(rng, 60, 3000)
