@@ -53,6 +53,12 @@ def unread_messages(log: DataFrame, stored_offsets: DataFrame, topics=DEFAULT_TO
     return _with_position(log, stored_offsets, topics).where(_is_unread()).drop("committed")
 
 
+def consumed_messages(log: DataFrame, stored_offsets: DataFrame) -> DataFrame:
+    """Log rows below the stored offset of their partition; none where that is missing."""
+    stored = stored_offsets.select("topic", "partition", F.col("offset").alias("committed"))
+    return log.join(stored, ["topic", "partition"]).where(F.col("offset") < F.col("committed")).drop("committed")
+
+
 def resume_from_offsets(log: DataFrame, stored_offsets: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     """Names of the messages a restarted job reads, one row each."""
     return unread_messages(log.select(*MESSAGE_NAME), stored_offsets, topics).dropDuplicates(

@@ -200,3 +200,25 @@ def assemble_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_export_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported receipt with the first reason it is rejected."""
     return exports.validate_export_receipts(read_heads(spark, folder), read_lines(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts of customers: how many buy again in each later week, and for how much."""
+    return articles.customer_retention(read_log(spark, folder))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two articles sold on one receipt, with their receipts and lift."""
+    return articles.items_bought_together(read_log(spark, folder))
+
+
+def restate_stored_totals(
+    spark: SparkSession, folder: str, first_day: str = "2026-11-01", last_day: str = "2026-11-19"
+) -> DataFrame:
+    """Stored totals after a span of days was recomputed from the messages already consumed."""
+    stored_offsets = read_stored_offsets(spark, folder)
+    journal = DailyTotalsJournal(spark, fresh_folder(spark, "restate"))
+    journal.initialize(read_stored_totals(spark, folder), stored_offsets)
+    consumed = offsets.consumed_messages(read_log(spark, folder), stored_offsets)
+    journal.restate(totals.daily_totals(consumed), first_day, last_day)
+    return journal.sales()

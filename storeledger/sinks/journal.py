@@ -260,6 +260,20 @@ class DailyTotalsJournal:
         The new generation is published last: a run that dies before leaves the
         journal as it was.
         """
+        self._rewrite(self.sales())
+
+    def restate(self, totals: DataFrame, first_day, last_day) -> None:
+        """Replace the stored totals of the days from ``first_day`` to ``last_day``, all at once.
+
+        ``totals`` has store_id, date and total_sales_price; stored rows of the
+        span that it lacks are gone. Offsets stay as they are.
+        """
+        in_span = F.col("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+        kept = self.sales().where(F.coalesce(~in_span, F.lit(True)))
+        self._rewrite(kept.unionByName(totals.where(in_span).select(*kept.columns)))
+
+    def _rewrite(self, totals: DataFrame) -> None:
+        """Publish a new generation with these totals and all consumed offsets."""
         folder = uuid.uuid4().hex
         rows = self.rows().where(F.col("store_id").isNull() & F.col("topic").isNotNull())
         block = Window.partitionBy("topic", "partition", "block").orderBy("first_offset", "next_offset")
@@ -274,7 +288,7 @@ class DailyTotalsJournal:
             .drop("block", "run")
         )
         floors = rows.where("first_offset is null and batch_id < 0").select("topic", "partition", "next_offset")
-        state = [self._complete(part, -1) for part in (self.sales(), ranges, floors.distinct())]
+        state = [self._complete(part, -1) for part in (totals, ranges, floors.distinct())]
         self._append(
             reduce(DataFrame.unionByName, state), by=("store_id", "date", "topic", "partition"), folder=folder
         )

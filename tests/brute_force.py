@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import combinations
 
 INT32 = (-(2**31), 2**31 - 1)
 INT64 = (-(2**63), 2**63 - 1)
@@ -200,6 +202,31 @@ def customer_spend(rows):
     return {k: tuple(v) for k, v in out.items()}
 
 
+def customer_retention(rows):
+    weeks = {}
+    for r, obj in fully_valid(rows):
+        if obj["customer_id"]:
+            day = utc_date(r["timestamp"])
+            monday = day - timedelta(days=day.weekday())
+            spent = sum(float(i["total_price_paid"]) for i in obj["items"])
+            mine = weeks.setdefault(obj["customer_id"], {})
+            mine[monday] = mine.get(monday, 0.0) + spent
+    out = {}
+    for mine in weeks.values():
+        for monday, spent in mine.items():
+            cell = out.setdefault((min(mine), (monday - min(mine)).days // 7), [0, 0.0])
+            cell[0] += 1
+            cell[1] += spent
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def items_bought_together(rows):
+    baskets = [sorted({i["item_id"] for i in obj["items"]}) for _, obj in fully_valid(rows)]
+    sold = Counter(item for basket in baskets for item in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    return {(a, b): (n, n * len(baskets) / (sold[a] * sold[b])) for (a, b), n in pairs.items()}
+
+
 def decoded_receipts(rows):
     return {
         (r["topic"], r["partition"], r["offset"]): (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 import brute_force as bf
 from helpers import assert_keyed_close, data_dir, keyed
 from storeledger.operators import articles, messages, totals
-from storeledger.sources.tables import read_log
+from storeledger.plans import batch
+from storeledger.sources.tables import read_log, read_stored_offsets, read_stored_totals
 
 SCALES = ["sf0.01", "odd"]
 
@@ -183,3 +185,33 @@ def test_landed_logs_skip_the_name_shuffle(spark, log_and_rows, tmp_path):
         ["units", "sales", "receipts"],
     )
     assert_keyed_close(items, bf.item_sales_totals(rows))
+
+
+def test_customer_retention(log_and_rows):
+    log, rows = log_and_rows
+    got = keyed(articles.customer_retention(log).collect(), ["cohort", "weeks_later"], ["customers", "spend"])
+    assert_keyed_close(got, bf.customer_retention(rows))
+
+
+def test_items_bought_together(spark):
+    log = read_log(spark, data_dir("sf0.001"))
+    got = keyed(articles.items_bought_together(log).collect(), ["item_a", "item_b"], ["receipts", "lift"])
+    assert_keyed_close(got, bf.items_bought_together(log.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_restated_days_hold_what_was_consumed(spark, scale):
+    folder = data_dir(scale)
+    first, last = dt.date(2026, 11, 1), dt.date(2026, 11, 19)
+    ends = {(r["topic"], r["partition"]): r["offset"] for r in read_stored_offsets(spark, folder).collect()}
+    consumed = [
+        r for r in read_log(spark, folder).collect() if r["offset"] < (ends.get((r["topic"], r["partition"])) or 0)
+    ]
+    want = {
+        (r["store_id"], r["date"]): r["total_sales_price"]
+        for r in read_stored_totals(spark, folder).collect()
+        if not first <= r["date"] <= last
+    }
+    want |= {k: v for k, v in bf.daily_totals(consumed).items() if first <= k[1] <= last}
+    got = batch.restate_stored_totals(spark, folder)
+    assert_keyed_close(keyed(got.collect(), ["store_id", "date"], ["total_sales_price"]), want)
