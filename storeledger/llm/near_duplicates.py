@@ -9,10 +9,10 @@ rarest postings. The longer postings, such as those of a passage that half the
 corpus shares, are skipped. Pairs that meet are kept if enough coordinates
 agree, and are then confirmed on the full sets.
 
-A posting of many copies never yields all of its pairs. Its sets are compared
-with one of them, then with another. Only sets that are still apart after that,
-and share one of their rarest shingles, are all compared, in blocks of bounded
-size: pairs inside one class cannot change any class.
+A posting of many copies never yields all of its pairs. Each set is compared
+with one other first. Only sets that are still apart after that, and share one
+of their rarest shingles, are all compared, in blocks of bounded size: pairs
+inside one class cannot change any class.
 
 Words are taken in lower case (A-Z). A text of fewer than five words is one
 shingle. Texts without words, and null texts, belong to no class but their own.
@@ -143,12 +143,10 @@ def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """The postings whose sets are in more than one class, with one chosen set ``a`` for each posting."""
     rows = spread_join(postings, classes, "set_id", "posting")
     rows = rows.withColumn("class", F.coalesce("class", "set_id")).transform(checkpointed)
-    order = F.xxhash64("set_id", "posting")
     apart = rows.groupBy("posting").agg(
         F.min("class").alias("low"),
         F.max("class").alias("high"),
-        F.min_by("set_id", order).alias("a"),
-        F.min_by("class", order).alias("class_of_a"),
+        F.min("set_id").alias("a"),
     )
     return rows.join(apart.where("low != high").drop("low", "high"), "posting")
 
@@ -252,12 +250,10 @@ def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     met = postings.select("set_id").distinct()
     full = shingle_sets(texts.join(met.hint("shuffle_hash"), "set_id", "left_semi")).transform(checkpointed)
 
-    # First one partner for each set, then one for each posting, then all that are still apart.
+    # First one partner for each set, then all sets that are still apart.
     first = postings.groupBy("posting").agg(F.min("set_id").alias("a"))
     nearest = postings.join(first, "posting").groupBy("set_id").agg(F.min("a").alias("a"))
     links = _confirmed(nearest.select("a", F.col("set_id").alias("b")).where("a != b"), sets, full)
-    apart = _still_apart(postings, connected(links)).select("a", F.col("set_id").alias("b")).where("a != b").distinct()
-    links = links.union(_confirmed(apart, sets, full))
     classes = connected(links)
     left = _still_apart(postings, classes).select("set_id").distinct()
     met = _still_apart(rare_shingles(full.join(left, "set_id", "left_semi")), classes)
