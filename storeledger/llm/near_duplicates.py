@@ -244,11 +244,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
 def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """set_id and class of every set that overlaps enough with another.
 
-    ``sets`` has set_id and signature, ``texts`` one text for each set_id.
+    ``sets`` has set_id and signature, ``texts`` one text or more for each set_id.
     """
     postings = rare_postings(sets).transform(checkpointed)
     met = postings.select("set_id").distinct()
-    full = shingle_sets(texts.join(met.hint("shuffle_hash"), "set_id", "left_semi")).transform(checkpointed)
+    # Repeated rows bring the same set again, and copies would crowd out its other rare shingles.
+    full = shingle_sets(texts.join(met.hint("shuffle_hash"), "set_id", "left_semi")).dropDuplicates(["set_id"]).transform(checkpointed)
 
     # First one partner for each set, then all sets that are still apart.
     first = postings.groupBy("posting").agg(F.min("set_id").alias("a"))

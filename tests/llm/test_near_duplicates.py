@@ -62,6 +62,22 @@ def test_edited_copies_and_shared_passages(spark, monkeypatch, block):
     assert classes(odd_table(spark, rows)) == plain_classes(rows)
 
 
+def test_repeated_rows_leave_one_copy_of_each_set(spark, monkeypatch):
+    compared = []
+    rare_shingles = near_duplicates_module.rare_shingles
+    monkeypatch.setattr(near_duplicates_module, "rare_shingles", lambda full: compared.append(full) or rare_shingles(full))
+    rng = random.Random(12)
+    bases = [random_words(rng, 90, 3000) for _ in range(4)]
+    rows = []
+    for i in range(120):
+        words = list(bases[i % 4])
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words), "en", "s", 0))
+    assert classes(odd_table(spark, rows * 6)) == plain_classes(rows)
+    assert compared[0].count() == compared[0].select("set_id").distinct().count() > 0
+
+
 def test_rows_without_ids(spark):
     rows = [(None, "no id here at all today", "en", "s", 0), (None, "", "en", "s", 0), (5, "x y", "en", "s", 0), (5, "x y", "en", "s", 0)]
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(odd_table(spark, rows)).collect())
