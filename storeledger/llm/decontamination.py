@@ -3,8 +3,9 @@
 Spaced seeds find them: a mask picks some of the words of a short span and
 ignores the others, so a seed still matches when an ignored word was replaced.
 The seeds of all documents are joined with those of the benchmark. Around each
-match the words of both sides are compared one by one, and a passage counts as
-a leak if enough of them agree.
+match the words of both sides are compared one by one. A document leaks an item
+if any stretch of it has ``MIN_MATCHES`` agreeing words or more and they are a
+share of at least ``MIN_SHARE``, however short a part of the item that is.
 
 The benchmark's seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``
 rows, one pass over the documents for each, so no broadcast grows with the
@@ -27,7 +28,6 @@ from storeledger.session import checkpointed
 from storeledger.sources.tables import read_table
 
 MASKS = ("11011011", "11101101")
-REACH = 8
 MIN_SHARE = 0.6
 MIN_MATCHES = 8
 SEEDS_PER_BLOCK = 200_000
@@ -64,8 +64,38 @@ def _placed_seeds(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _best_stretch(same: Column) -> Column:
+    """Agreeing and compared words of the stretch with the most agreeing words among those with ``MIN_SHARE``.
+
+    ``level`` rises by ``1 - MIN_SHARE`` for a word that agrees and falls by
+    ``MIN_SHARE`` for another, here in whole fifths. A stretch has the share if it
+    ends no lower than it began, so the longest one that ends at a word begins
+    where the level first fell as low: ``lows[k]`` is that place for level -k.
+    """
+    up, down = round(5 * (1 - MIN_SHARE)), round(5 * MIN_SHARE)
+    place = lambda at, agreeing: F.struct(agreeing.alias("agreeing"), at.alias("at"))
+    zero = place(F.lit(0), F.lit(0))
+    start = F.struct(F.lit(0).alias("level"), zero.alias("here"), F.array(zero).alias("lows"), zero.alias("best"))
+
+    def step(state: Column, agrees: Column) -> Column:
+        level = state["level"] + F.when(agrees, up).otherwise(-down)
+        here = place(state["here"]["at"] + 1, state["here"]["agreeing"] + F.when(agrees, 1).otherwise(0))
+        new = F.greatest(-level - F.size(state["lows"]) + 1, F.lit(0))
+        low = F.get(state["lows"], F.greatest(-level, F.lit(0)))
+        # The stretch's length is negative, so that of two equally good ones the shorter is greater.
+        stretch = place(low["at"] - here["at"], here["agreeing"] - low["agreeing"])
+        return F.struct(
+            level.alias("level"),
+            here.alias("here"),
+            F.concat(state["lows"], F.array_repeat(here, new)).alias("lows"),
+            F.greatest(state["best"], F.coalesce(stretch, zero)).alias("best"),
+        )
+
+    return F.aggregate(same, start, step, lambda state: state["best"])
+
+
 def _aligned_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """id, item, shift and the first and last matching seed of the item, per alignment of both texts."""
+    """id, item, shift and number of matching seeds, per alignment of both texts."""
     seeds = (
         _placed_seeds(benchmark, "item")
         .where("seed is not null")
@@ -83,7 +113,7 @@ def _aligned_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.unionAll, map(matches, range(blocks)))
         .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count("*").alias("n_seeds"), F.min("item_at").alias("begin"), F.max("item_at").alias("end"))
+        .agg(F.count("*").alias("n_seeds"))
     )
 
 
@@ -92,12 +122,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("id"))
     benchmark = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
     items = benchmark.select("item", "item_id", _word_hashes(F.col("text")).alias("words"))
-    begin = F.greatest(F.col("begin") - REACH, F.lit(0))
-    around = F.slice("words", begin + 1, F.col("end") - begin + SPAN + REACH)
     passages = (
         _aligned_passages(keyed, benchmark)
         .join(items, "item")
-        .select("id", F.struct("item_id", "n_seeds", (F.col("shift") + begin).alias("begin"), around.alias("around")).alias("p"))
+        .select("id", F.struct("item_id", "n_seeds", "shift", "words").alias("p"))
         .groupBy("id")
         .agg(F.collect_list("p").alias("passages"))
     )
@@ -107,18 +135,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
     def compare(passage: Column) -> Column:
-        same = F.transform(passage["around"], lambda w, i: F.get("doc_words", passage["begin"] + i) == w)
+        same = F.transform(passage["words"], lambda w, i: F.coalesce(F.get("doc_words", passage["shift"] + i) == w, F.lit(False)))
         return F.struct(
             passage["item_id"].alias("item_id"),
             passage["n_seeds"].alias("n_seeds"),
-            F.size(F.filter(same, lambda s: s)).alias("agreeing"),
-            F.size(passage["around"]).alias("compared"),
+            _best_stretch(same).alias("best"),
         )
 
     return (
         found.select("doc_id", F.explode_outer(F.transform("passages", compare)).alias("p"))
-        .select("doc_id", "p.*")
-        .where((F.col("agreeing") >= MIN_MATCHES) & (F.col("agreeing") >= MIN_SHARE * F.col("compared")))
+        .select("doc_id", "p.item_id", "p.n_seeds", "p.best.agreeing", (-F.col("p.best.at")).alias("compared"))
+        .where(F.col("agreeing") >= MIN_MATCHES)
         .groupBy("doc_id", "item_id")
         .agg(F.sum("n_seeds").alias("n_seeds"), F.max(F.col("agreeing") / F.col("compared")).alias("overlap"))
     )

@@ -44,6 +44,21 @@ def test_planted_passages(spark):
     assert found(find_leaks(odd_table(spark, rows), benchmark_table(spark, items))) == want
 
 
+def test_partial_quotes(spark):
+    rng = random.Random(3)
+    items = [(i, " ".join(random_words(rng, 60, 5000)), "x") for i in range(10)]
+    rows, want = [], set()
+    for i in range(60):
+        item, length = i % 10, (8, 12, 20, 36)[i % 4]
+        begin = rng.randrange(60 - length)
+        quote = items[item][1].split()[begin : begin + length]
+        if length == 36:
+            quote = [w if k % 6 else "other" for k, w in enumerate(quote)]
+        rows.append((i, " ".join(random_words(rng, 40, 5000) + quote + random_words(rng, 40, 5000)), "en", "s", 0))
+        want.add((i, item))
+    assert found(find_leaks(odd_table(spark, rows), benchmark_table(spark, items))) == want
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEEDS_PER_BLOCK", 300)
     rows, items, want = planted_rows()
