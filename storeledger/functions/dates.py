@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+# The column that holds the time at which a message's batch began.
+BATCH_TIME = "batch_time"
+
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp column."""
@@ -26,10 +29,10 @@ def today_in_session() -> Column:
 
 
 def processing_date() -> Column:
-    """The date a batch runs, in the session time zone.
+    """The UTC date on which a message's batch first began.
 
-    Inside a micro-batch every row of the batch gets the same value; on a replay
-    of the batch the value is taken again, so totals keyed by it may move to the
-    replay's date.
+    The streaming jobs add ``BATCH_TIME`` to the stream itself, where Spark keeps
+    the time of each batch in the checkpoint: a batch that dies and is replayed
+    later has the same one again.
     """
-    return F.to_date(F.current_timestamp())
+    return utc_date(F.col(BATCH_TIME))

@@ -12,6 +12,8 @@ that shuffle moves compact rows rather than JSON payloads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,19 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return numbered.dropDuplicates(MESSAGE_NAME).withColumn("reason", F.get(names, F.col("reason") - 1))
 
 
-def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = False) -> DataFrame:
+def parse_messages(log: DataFrame, level: str = "usable", keep: Sequence[str] = ()) -> DataFrame:
     """Parse each message once and name the first rule it breaks.
 
     Returns the envelope name, ``timestamp``, the sales ``date`` (UTC),
     ``reason`` (null when the message passes ``level``), and the parsed fields:
     ``store_id`` and ``items`` always; ``customer_id`` and ``receipt_id`` at the
-    ``full`` level. Fields of a message that fails are not meaningful.
+    ``full`` level. Fields of a message that fails are not meaningful. ``keep``
+    names further columns of the log to return, such as ``value``.
     """
     parsed = log.select(
         *MESSAGE_NAME,
         "timestamp",
-        "value",
+        *dict.fromkeys(["value", *keep]),
         parse_value(F.col("value"), level).alias(PARSED),
     )
     p = F.col(PARSED)
@@ -54,9 +57,10 @@ def parse_messages(log: DataFrame, level: str = "usable", keep_value: bool = Fal
     if level == "full":
         fields += [p["customer_id"].alias("customer_id"), p["receipt_id"].alias("receipt_id")]
     fields.append(p["items"].alias("items"))
-    out_cols = [*MESSAGE_NAME, "timestamp"] + (["value"] if keep_value else [])
     return parsed.select(
-        *out_cols,
+        *MESSAGE_NAME,
+        "timestamp",
+        *keep,
         utc_date(F.col("timestamp")).alias("date"),
         reason(F.col("value"), p, level).alias("reason"),
         *fields,
@@ -165,7 +169,7 @@ def validate_messages(log: DataFrame, level: str = "full") -> DataFrame:
 def quarantined_messages(log: DataFrame) -> DataFrame:
     """Messages the totals jobs cannot use, with their reason and bytes."""
     # Bytes travel through the name shuffle only for failing messages.
-    bad = parse_messages(log, "usable", keep_value=True).select(
+    bad = parse_messages(log, "usable", keep=["value"]).select(
         *MESSAGE_NAME,
         "timestamp",
         "reason",

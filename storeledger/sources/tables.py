@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storeledger.sources.files import exists
+
 LOG = "receipt_log"
 HEADS = "receipt_heads"
 LINES = "receipt_lines"
@@ -50,9 +51,4 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet folder read with a declared schema; an empty table if it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

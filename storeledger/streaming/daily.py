@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storeledger.functions.dates import BATCH_TIME
 from storeledger.session import stream_partitions
 from storeledger.sinks.journal import DailyTotalsJournal
 
@@ -68,12 +69,19 @@ class DailyTotalsJob:
         trigger: dict | None = None,
         query_name: str | None = None,
         partitions: int | None = None,
+        clock: Column | None = None,
     ) -> StreamingQuery:
-        """Start the stream; ``partitions`` sets the shuffle partitions of its batches."""
+        """Start the stream; ``partitions`` sets the shuffle partitions of its batches.
+
+        ``clock`` gives the time a batch counts as begun, by default the time at
+        which it first began. Spark stores that time, as ``current_timestamp``,
+        with the batch; an expression of it is the same again on a replay.
+        """
         # A run starts from the positions stored in the sink, never from memory.
         self.journal.refresh()
         writer = (
-            log_stream.writeStream.option("checkpointLocation", checkpoint)
+            log_stream.withColumn(BATCH_TIME, F.current_timestamp() if clock is None else clock)
+            .writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(self.process_batch)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
         )

@@ -1,102 +1,65 @@
-"""Running totals: a streaming aggregation carried across batches in the checkpoint.
-
-The stream is decoded with the same column expressions as the batch jobs, then
-summed with a streaming ``groupBy``. Spark keeps the running sums in its state
-store under the checkpoint folder, so a restart on the same checkpoint resumes
-both the totals and the read position; a new checkpoint starts from the
-source's first offsets.
-
-Reports use ``complete`` output: every batch hands the handler the totals of
-every key seen so far (stores absent from the batch included). With very many
-keys, ``update`` mode (only changed keys) is the scalable choice.
-
-Copies of a message name are collapsed with a streaming ``dropDuplicates`` on
-the name. That state grows with the number of messages; a topic-broker source
-has no copies, so pass ``dedupe=False`` there.
+"""Running totals: sums carried across batches under the checkpoint folder.
+
+Each batch goes into a journal of totals per key and consumed offset ranges, kept
+in ``totals`` under the stream's checkpoint. A restart on the same checkpoint
+resumes both the totals and the read position; a new checkpoint starts from the
+source's first offsets. What is kept grows with the keys and with the gaps
+between consumed offsets, not with the messages. Copies of a message count once,
+however late they come, as their offset lies in a consumed range. Unusable
+messages are set aside in the same journal with their reason and bytes.
+
+Reports in ``complete`` mode hand the handler the totals of every key seen so far
+(stores absent from the batch included). With very many keys, ``update`` mode
+(only changed keys) is the scalable choice.
 """
 
 from __future__ import annotations
 
+import os
 import time
-from typing import Callable
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storeledger.functions.json_codec import items_total
-from storeledger.operators.messages import parse_messages
-from storeledger.schemas import MESSAGE_NAME
 from storeledger.session import stream_partitions
+from storeledger.sinks.journal import RunningItemTotals, RunningStoreTotals, TotalsJournal
 
 Handler = Callable[[DataFrame, int], None]
 
 
-def _named_stream(df: DataFrame, dedupe: bool) -> DataFrame:
-    return df.dropDuplicates(MESSAGE_NAME) if dedupe else df
+@dataclass
+class RunningTotals:
+    """A log stream and the journal that totals it."""
 
+    log_stream: DataFrame
+    kind: type[TotalsJournal]
+    names_unique: bool = False
 
-def running_store_totals(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Streaming running total per store over usable messages.
+    def journal(self, checkpoint: str) -> TotalsJournal:
+        """The totals, offsets and quarantined messages kept under a checkpoint."""
+        spark = self.log_stream.sparkSession
+        return self.kind(spark, os.path.join(checkpoint, "totals"), names_unique=self.names_unique)
 
-    Receipts without items add no store.
-    """
-    compact = parse_messages(log_stream, "usable").select(
-        *MESSAGE_NAME,
-        "reason",
-        "store_id",
-        items_total(F.col("items")).alias("receipt_total"),
-        F.size("items").alias("n_items"),
-    )
-    usable = _named_stream(compact, dedupe).where(
-        F.col("reason").isNull() & (F.col("n_items") > 0)
-    )
-    return usable.groupBy("store_id").agg(F.sum("receipt_total").alias("total_sales_price"))
 
+def running_store_totals(log_stream: DataFrame, names_unique: bool = False) -> RunningTotals:
+    """Running total per store over usable messages.
 
-def running_item_totals(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Streaming running sales per article over fully valid messages."""
-    compact = parse_messages(log_stream, "full").select(*MESSAGE_NAME, "reason", "items")
-    valid = _named_stream(compact, dedupe).where(F.col("reason").isNull())
-    return (
-        valid.select(F.explode("items").alias("item"))
-        .groupBy(F.col("item.item_id").alias("item_id"))
-        .agg(F.sum("item.total_price_paid").alias("total_sales_price"))
-    )
+    Receipts without items add no store. Set ``names_unique`` for a source that
+    never delivers a message twice in a batch, such as a topic broker.
+    """
+    return RunningTotals(log_stream, RunningStoreTotals, names_unique)
 
 
-def quarantined_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Unusable messages of a stream with their first reason and their bytes."""
-    checked = parse_messages(log_stream, "usable", keep_value=True).select(
-        *MESSAGE_NAME,
-        "timestamp",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-    )
-    return _named_stream(checked, dedupe).where(F.col("reason").isNotNull())
-
-
-def start_quarantine(
-    log_stream: DataFrame,
-    folder: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    partitions: int | None = None,
-) -> StreamingQuery:
-    """Set unusable messages aside in a Parquet folder (exactly once, via the file sink log)."""
-    writer = (
-        quarantined_stream(log_stream)
-        .writeStream.format("parquet")
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "30 seconds"}))
-    )
-    with stream_partitions(log_stream.sparkSession, partitions):
-        return writer.start()
+def running_item_totals(log_stream: DataFrame, names_unique: bool = False) -> RunningTotals:
+    """Running sales per article over fully valid messages."""
+    return RunningTotals(log_stream, RunningItemTotals, names_unique)
 
 
 def start_running_report(
-    totals: DataFrame,
+    totals: RunningTotals,
     checkpoint: str,
     handler: Handler,
     trigger: dict | None = None,
@@ -109,23 +72,31 @@ def start_running_report(
     ``handler(report, batch_id)``; anything not callable falls back to printing
     the report as JSON on the console. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
-    or ``{"availableNow": True}``). ``partitions`` sets the state partitions of a
-    new checkpoint (scale them with the number of keys), leaving the session's
-    own shuffle setting untouched.
+    or ``{"availableNow": True}``). ``output_mode`` is ``complete`` or ``update``.
+    ``partitions`` sets the shuffle partitions of the stream's batches, leaving
+    the session's own setting untouched. A batch that is replayed adds nothing
+    again, and its report is handed over again.
     """
+    if output_mode not in ("complete", "update"):
+        raise ValueError(f"output_mode must be 'complete' or 'update', not {output_mode!r}")
     if not callable(handler):
         from storeledger.streaming.reports import console_handler
 
         handler = console_handler
+    journal = totals.journal(checkpoint)
+
+    def process_batch(batch: DataFrame, batch_id: int) -> None:
+        journal.commit(batch, batch_id)
+        handler(journal.totals() if output_mode == "complete" else journal.changed_totals(batch_id), batch_id)
+
     writer = (
-        totals.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        totals.log_stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(process_batch)
         .trigger(**(trigger or {"processingTime": "30 seconds"}))
     )
     if query_name:
         writer = writer.queryName(query_name)
-    with stream_partitions(totals.sparkSession, partitions):
+    with stream_partitions(totals.log_stream.sparkSession, partitions):
         return writer.start()
 
 
@@ -147,7 +118,7 @@ class ReportTable:
             "*",
         ).write.mode("append").parquet(self.folder)
 
-    def reports(self, spark) -> DataFrame:
+    def reports(self, spark: SparkSession) -> DataFrame:
         """Every batch's report: batch_id plus the report columns."""
         written = spark.read.parquet(self.folder)
         newest = written.groupBy("batch_id").agg(F.max("_written_ns").alias("_newest"))
@@ -157,7 +128,7 @@ class ReportTable:
             .drop("_written_ns", "_newest")
         )
 
-    def last_report(self, spark) -> DataFrame:
+    def last_report(self, spark: SparkSession) -> DataFrame:
         """The report of the newest batch, without the batch id."""
         reports = self.reports(spark)
         newest = reports.agg(F.max("batch_id").alias("_last"))
