@@ -80,7 +80,7 @@ def _line_flags(lines: DataFrame, with_items: bool) -> DataFrame:
 def _checked(heads: DataFrame, lines: DataFrame, with_items: bool) -> DataFrame:
     flags = _line_flags(lines, with_items)
     receipts = distinct_heads(heads).select(
-        *RECEIPT_KEY, coerce_bigint(F.col("customer_id")).alias("customer_id")
+        *RECEIPT_KEY, coerce_bigint(F.col("customer_id")).alias("customer_id"), "sold_at"
     )
     joined = receipts.join(flags, RECEIPT_KEY, "left")
     reject = (
@@ -100,8 +100,8 @@ def validate_export_receipts(heads: DataFrame, lines: DataFrame) -> DataFrame:
 def coerced_receipts(heads: DataFrame, lines: DataFrame) -> DataFrame:
     """Receipts with typed fields and items in line order, plus ``reject_reason``.
 
-    Columns: store_id, receipt_id, customer_id, items, reject_reason. ``items``
-    is ``[]`` for a receipt without lines.
+    Columns: store_id, receipt_id, customer_id, sold_at, items, reject_reason.
+    ``items`` is ``[]`` for a receipt without lines.
     """
     checked = _checked(heads, lines, with_items=True)
     items = F.transform(
@@ -118,14 +118,15 @@ def coerced_receipts(heads: DataFrame, lines: DataFrame) -> DataFrame:
         ),
     )
     return checked.select(
-        *RECEIPT_KEY, "customer_id", items.alias("items"), "reject_reason"
+        *RECEIPT_KEY, "customer_id", "sold_at", items.alias("items"), "reject_reason"
     )
 
 
 def encoded_receipts(receipts: DataFrame) -> DataFrame:
-    """Valid coerced receipts as JSON message values (store_id and receipt_id kept)."""
+    """Valid coerced receipts as JSON message values (store_id, receipt_id and sold_at kept)."""
     return receipts.where(F.col("reject_reason").isNull()).select(
         *RECEIPT_KEY,
+        "sold_at",
         encode_receipt(
             F.col("store_id"), F.col("customer_id"), F.col("receipt_id"), F.col("items")
         ).alias("value"),

@@ -3,18 +3,21 @@
 Headers and lines are assembled, coerced and validated; rejected receipts are
 written apart with their reason; valid ones are encoded as JSON (exactly
 store_id, customer_id, receipt_id and items) and published unkeyed, each to a
-topic partition with gap-free offsets, in offset order per partition.
+topic partition with gap-free offsets, in offset order per partition. A topic
+takes any number of exports: offsets go on from its end, and a receipt that an
+earlier export held is not published again.
 
 Offline, a topic is a folder of Parquet envelopes under ``out``:
 ``out/topics/<topic>/`` holds the messages and ``out/rejected/`` the rejected
-receipts. ``publish_and_read_back`` reads the topics back as one stream.
+receipts of each export. ``publish_and_read_back`` reads the topics back as one
+stream, ``export_to_daily_totals`` takes them to the stored daily sales.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.json_codec import items_total
@@ -22,49 +25,92 @@ from storeledger.operators import exports
 from storeledger.operators.messages import keep_messages, parse_messages
 from storeledger.schemas import MESSAGE_NAME
 from storeledger.session import checkpointed, fresh_folder
-from storeledger.sinks.log_files import assign_dense_offsets, write_log_files
+from storeledger.sinks.journal import DailyTotalsJournal
+from storeledger.sinks.topics import TopicPublisher, topic_folder
 from storeledger.sources.log_stream import read_log_stream
-from storeledger.sources.tables import read_heads, read_lines
+from storeledger.sources.tables import read_heads, read_lines, read_log, read_stored_totals
+from storeledger.streaming.daily import DailyTotalsJob
 
 DEFAULT_TOPIC = "sales_receipts"
 PARITY_TOPICS = {1: "sales_receipts", 0: "kiosk_receipts"}
 
 
-def topic_folder(out: str, topic: str) -> str:
-    return os.path.join(out, "topics", topic)
+def checked_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported receipt with typed fields and the reason it is rejected for, if any."""
+    return exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
 
 
 def publish(
-    checked: DataFrame, out: str, topic_of=None, partitions: int = 4, slices: int = 1
-) -> list[str]:
-    """Write rejected receipts apart and valid ones as messages; returns the topics written.
+    checked: DataFrame, publisher: TopicPublisher, topic: Column | None = None, timestamp: Column | None = None
+) -> int:
+    """Write rejected receipts apart and publish the valid ones; returns the export's number.
 
-    ``topic_of`` is a Column choosing each receipt's topic (default: one topic).
+    ``topic`` chooses each receipt's topic (default: the publisher's only one), and
+    ``timestamp`` the time its message is stamped with (default: now).
     """
-    checked.where(F.col("reject_reason").isNotNull()).select(
-        *exports.RECEIPT_KEY, "reject_reason"
-    ).write.mode("append").parquet(os.path.join(out, "rejected"))
-    valid = exports.encoded_receipts(checked).withColumn(
-        "topic", topic_of if topic_of is not None else F.lit(DEFAULT_TOPIC)
+    checked = checkpointed(checked)
+    valid = exports.encoded_receipts(checked).select(
+        *exports.RECEIPT_KEY,
+        "value",
+        (F.lit(publisher.topics[0]) if topic is None else topic).alias("topic"),
+        (F.current_timestamp() if timestamp is None else timestamp).alias("timestamp"),
     )
-    topics = [r["topic"] for r in valid.select("topic").distinct().collect()]
-    for topic in sorted(topics):
-        messages = assign_dense_offsets(
-            valid.where(F.col("topic") == topic).select("topic", "value"), partitions
-        ).withColumn("timestamp", F.current_timestamp())
-        write_log_files(messages, topic_folder(out, topic), slices=slices)
-    return sorted(topics)
+    export = publisher.publish(valid)
+    rejected = checked.where(F.col("reject_reason").isNotNull())
+    rejected.select(F.lit(export).alias("export"), *exports.RECEIPT_KEY, "reject_reason").write.mode(
+        "append"
+    ).parquet(os.path.join(publisher.out, "rejected"))
+    return export
 
 
 def publish_receipts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Publish every valid exported receipt to the receipt topic; return the messages."""
+    """Publish every valid exported receipt to the receipt topic; return the topic's messages."""
     out = out or fresh_folder(spark, "publish")
-    checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
-    checked = checkpointed(checked)
-    publish(checked, out)
-    return spark.read.parquet(topic_folder(out, DEFAULT_TOPIC)).select(
-        "topic", "partition", "offset", "value"
+    publish(checked_receipts(spark, folder), TopicPublisher(spark, out, [DEFAULT_TOPIC]))
+    return spark.read.parquet(topic_folder(out, DEFAULT_TOPIC)).select(*MESSAGE_NAME, "value")
+
+
+def publish_further_exports(
+    spark: SparkSession, folder: str, out: str | None = None, first_until: str = "2026-12-01"
+) -> DataFrame:
+    """Publish an early export, then all receipts, then all again, to a topic that holds the log.
+
+    Returns each published receipt with the export that added it, the place of its
+    message and its total.
+    """
+    publisher = TopicPublisher(
+        spark, out or fresh_folder(spark, "further-exports"), [DEFAULT_TOPIC], held=read_log(spark, folder)
     )
+    receipts = checkpointed(checked_receipts(spark, folder))
+    publish(receipts.where(F.col("sold_at") < F.lit(f"{first_until} 00:00:00+00:00").cast("timestamp")), publisher)
+    publish(receipts, publisher)
+    publish(receipts, publisher)
+    totals = receipts.select(*exports.RECEIPT_KEY, items_total(F.col("items")).alias("receipt_total"))
+    return publisher.published().join(totals, exports.RECEIPT_KEY).select(
+        *exports.RECEIPT_KEY, "export", "partition", "offset", "receipt_total"
+    )
+
+
+def export_to_daily_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish valid exported receipts, consume them exactly once and add them to the stored daily totals.
+
+    Messages are stamped with the time of sale, so they count on its UTC date;
+    receipts without one are rejected. Run again with the same ``out`` it adds
+    only receipts that are new.
+    """
+    out = out or fresh_folder(spark, "export-to-totals")
+    late = F.when(F.col("sold_at").isNull(), "missing_sold_at")
+    checked = checked_receipts(spark, folder).withColumn("reject_reason", F.coalesce("reject_reason", late))
+    publish(checked, TopicPublisher(spark, out, [DEFAULT_TOPIC]), timestamp=F.col("sold_at"))
+    journal = DailyTotalsJournal(spark, os.path.join(out, "totals"), topics=[DEFAULT_TOPIC])
+    if not journal.exists():
+        journal.initialize(totals=read_stored_totals(spark, folder))
+    DailyTotalsJob(journal).start(
+        read_log_stream(spark, topic_folder(out, DEFAULT_TOPIC)),
+        os.path.join(out, "checkpoint"),
+        trigger={"availableNow": True},
+    ).awaitTermination()
+    return journal.sales()
 
 
 def receipt_summaries(log: DataFrame) -> DataFrame:
@@ -92,12 +138,11 @@ def publish_and_read_back(
     keeps no dedupe state.
     """
     out = out or fresh_folder(spark, "publish-both")
-    checked = exports.coerced_receipts(read_heads(spark, folder), read_lines(spark, folder))
-    checked = checkpointed(checked)
     parity = F.pmod(F.col("store_id"), F.lit(2))
-    topic_of = F.when(parity == 1, F.lit(PARITY_TOPICS[1])).otherwise(F.lit(PARITY_TOPICS[0]))
-    topics = publish(checked, out, topic_of=topic_of, partitions=partitions)
-    stream = read_log_stream(spark, [topic_folder(out, t) for t in topics])
+    topic = F.when(parity == 1, PARITY_TOPICS[1]).otherwise(PARITY_TOPICS[0])
+    publisher = TopicPublisher(spark, out, PARITY_TOPICS.values(), partitions)
+    publish(checked_receipts(spark, folder), publisher, topic)
+    stream = read_log_stream(spark, [topic_folder(out, t) for t in publisher.topics])
     sink = os.path.join(out, "read_back")
     query = (
         stream.transform(receipt_summaries)
