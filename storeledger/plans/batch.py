@@ -84,11 +84,12 @@ def invalid_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Messages the totals jobs cannot use, with the first reason.
 
-    They are written to ``out`` with their bytes. Returns their names and reasons.
+    The log is committed to a daily-totals journal under ``out``, which keeps them
+    with their bytes and counts their offsets as consumed: a later run skips them.
     """
-    out = out or fresh_folder(spark, "quarantine")
-    messages.quarantined_messages(read_log(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "reason")
+    journal = DailyTotalsJournal(spark, out or fresh_folder(spark, "quarantine"), topics=None)
+    journal.commit(read_log(spark, folder), batch_id=0)
+    return journal.quarantine().select("topic", "partition", "offset", "reason")
 
 
 def decode_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,3 +223,16 @@ def restate_stored_totals(
     consumed = offsets.consumed_messages(read_log(spark, folder), stored_offsets)
     journal.restate(totals.daily_totals(consumed), first_day, last_day)
     return journal.sales()
+
+
+def drop_result_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Drop the daily job's stored totals and offsets together.
+
+    Returns for both tables the rows they held and whether they still exist.
+    """
+    journal = DailyTotalsJournal(spark, out or fresh_folder(spark, "result-tables"))
+    journal.initialize(read_stored_totals(spark, folder), read_stored_offsets(spark, folder))
+    held = {"sales": journal.sales().count(), "offsets": journal.offsets().count()}
+    journal.drop()
+    rows = [(name, count, journal.exists()) for name, count in held.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, exists_after boolean")

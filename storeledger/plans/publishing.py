@@ -19,11 +19,13 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeledger.functions.json_codec import items_total
 from storeledger.operators import exports
-from storeledger.operators.messages import keep_messages, parse_messages
-from storeledger.schemas import MESSAGE_NAME
+from storeledger.operators.messages import keep_messages, parse_messages, quarantined_messages
+from storeledger.operators.repairs import repaired_messages
+from storeledger.schemas import DEFAULT_TOPICS, ENVELOPE, MESSAGE_NAME
 from storeledger.session import checkpointed, fresh_folder
 from storeledger.sinks.journal import DailyTotalsJournal
 from storeledger.sinks.topics import TopicPublisher, topic_folder
@@ -113,6 +115,27 @@ def export_to_daily_totals(spark: SparkSession, folder: str, out: str | None = N
     return journal.sales()
 
 
+def recover_quarantined_receipts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Repair unusable messages whose store or prices have the wrong type, and publish them again.
+
+    Under ``out`` the topics get the repaired messages, after the end of the log and
+    each only once, and ``quarantine`` keeps the others with their bytes. Returns
+    the original name, store and total of every repaired message.
+    """
+    out = out or fresh_folder(spark, "recovered")
+    log = read_log(spark, folder)
+    bad = checkpointed(quarantined_messages(log))
+    repaired = checkpointed(repaired_messages(bad))
+    bad.join(repaired.select(*MESSAGE_NAME), MESSAGE_NAME, "left_anti").write.mode("append").parquet(
+        os.path.join(out, "quarantine")
+    )
+    original = [T.StructField(f"from_{name}", ENVELOPE[name].dataType) for name in MESSAGE_NAME]
+    publisher = TopicPublisher(spark, out, DEFAULT_TOPICS, held=log, key=original)
+    named = [F.col(name).alias(f"from_{name}") for name in MESSAGE_NAME]
+    publisher.publish(repaired.select(*named, "topic", "value", "timestamp"))
+    return repaired.select(*MESSAGE_NAME, "store_id", "receipt_total")
+
+
 def receipt_summaries(log: DataFrame) -> DataFrame:
     """Per fully valid message: store_id, receipt_id, item count and receipt total."""
     parsed = parse_messages(log, "full").select(

@@ -88,6 +88,8 @@ class TotalsJournal:
 
     KEYS: list[T.StructField]
     LEVEL = "usable"
+    # Whether merges keep a row for each batch, with its counts.
+    KEEPS_BATCHES = False
 
     def __init__(
         self,
@@ -213,7 +215,10 @@ class TotalsJournal:
         )
 
     def batch_counts(self) -> DataFrame:
-        """Per committed batch: totals rows written and source partitions advanced."""
+        """Per committed batch: totals rows written and source partitions advanced.
+
+        Journals that don't keep batches lack those merged since.
+        """
         return self._batch_counts(self.rows())
 
     def _batch_counts(self, rows: DataFrame) -> DataFrame:
@@ -328,7 +333,7 @@ class TotalsJournal:
             .drop("block", "run")
         )
         floors = self._floors(rows).select("topic", "partition", "next_offset").distinct()
-        parts = [totals, ranges, floors, self._batch_counts(rows)]
+        parts = [totals, ranges, floors, *([self._batch_counts(rows)] if self.KEEPS_BATCHES else [])]
         return reduce(DataFrame.unionByName, [self._complete(part, -1) for part in parts])
 
     def _floors(self, rows: DataFrame) -> DataFrame:
@@ -498,6 +503,7 @@ class DailyTotalsJournal(TotalsJournal):
     """Daily totals per (store_id, date); a receipt without items counts as 0.0."""
 
     KEYS = [T.StructField("store_id", T.IntegerType()), T.StructField("date", T.DateType())]
+    KEEPS_BATCHES = True
 
     def __init__(self, spark: SparkSession, root: str, topics=DEFAULT_TOPICS, sales_date: Column | None = None, **options):
         """``sales_date`` chooses the date a message counts on: by default the UTC

@@ -33,15 +33,8 @@ from storeledger.session import checkpointed
 from storeledger.sinks.log_files import assign_dense_offsets, write_log_files
 from storeledger.sources.files import exists, names_in, read_text, write_text
 
-RECEIPT = ["store_id", "receipt_id"]
-LEDGER = T.StructType(
-    [
-        T.StructField("export", T.IntegerType()),
-        T.StructField("store_id", T.IntegerType()),
-        T.StructField("receipt_id", T.LongType()),
-        *ENVELOPE.fields,
-    ]
-)
+# What names an exported receipt.
+RECEIPT_KEY = [T.StructField("store_id", T.IntegerType()), T.StructField("receipt_id", T.LongType())]
 
 
 def topic_folder(out: str, topic: str) -> str:
@@ -49,13 +42,26 @@ def topic_folder(out: str, topic: str) -> str:
 
 
 class TopicPublisher:
-    def __init__(self, spark: SparkSession, out: str, topics, partitions: int = 4, held: DataFrame | None = None):
-        """``held`` are messages that the topics hold from elsewhere; offsets go on after them."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        topics,
+        partitions: int = 4,
+        held: DataFrame | None = None,
+        key: list[T.StructField] = RECEIPT_KEY,
+    ):
+        """``held`` are messages that the topics hold from elsewhere; offsets go on after them.
+
+        ``key`` are the columns that name a receipt.
+        """
         self.spark = spark
         self.out = out
         self.topics = list(topics)
         self.partitions = partitions
         self.held = held
+        self.key = [field.name for field in key]
+        self.schema = T.StructType([T.StructField("export", T.IntegerType()), *key, *ENVELOPE.fields])
 
     def _note(self, export: int, step: str) -> str:
         return os.path.join(self.out, "exports", f"{export:08d}.{step}")
@@ -77,12 +83,12 @@ class TopicPublisher:
 
     def _rows(self, folders: list[str]) -> DataFrame:
         paths = [os.path.join(self.out, "ledger", folder) for folder in folders]
-        return self.spark.read.schema(LEDGER).parquet(*paths) if paths else self.spark.createDataFrame([], LEDGER)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def published(self) -> DataFrame:
         """Every published receipt: its export and key, and the topic, partition and offset of its message."""
         rows = self._rows([noted["folder"] for noted in self._closed().values()])
-        return rows.select("export", *RECEIPT, *MESSAGE_NAME)
+        return rows.select("export", *self.key, *MESSAGE_NAME)
 
     def _send(self, export: int, folder: str, slices: int) -> None:
         """Write an export's messages to their topics, and note that it is done."""
@@ -94,7 +100,7 @@ class TopicPublisher:
     def publish(self, receipts: DataFrame, slices: int = 1) -> int:
         """Publish receipts that no earlier export holds; returns the number of the export.
 
-        ``receipts`` have store_id, receipt_id, the ``topic`` they go to, a message
+        ``receipts`` have the columns of the key, the ``topic`` they go to, a message
         ``value`` and its ``timestamp``. Topics exist afterwards, even without messages.
         """
         for topic in self.topics:
@@ -106,7 +112,7 @@ class TopicPublisher:
                 self._send(number, noted["folder"], slices)
         export = 1 + max(closed, default=0)
         ends = closed[export - 1]["ends"] if closed else self._held_ends()
-        new = checkpointed(receipts.join(self.published().select(*RECEIPT), RECEIPT, "left_anti"))
+        new = checkpointed(receipts.join(self.published().select(*self.key), self.key, "left_anti"))
         folder = uuid.uuid4().hex
         path = os.path.join(self.out, "ledger", folder)
         for topic in self.topics:
@@ -115,7 +121,7 @@ class TopicPublisher:
             for partition, end in ends.setdefault(topic, {}).items():
                 before = F.when(F.col("partition") == int(partition), end).otherwise(before)
             given = {"export": F.lit(export), "offset": F.col("offset") + before, "key": F.lit(None)}
-            columns = [given.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in LEDGER.fields]
+            columns = [given.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in self.schema.fields]
             numbered.select(*columns).write.mode("append").parquet(path)
         reached = self._rows([folder]).groupBy("topic", "partition").agg(F.max("offset"))
         for topic, partition, last in reached.collect():
