@@ -9,7 +9,10 @@ with the most letters is the document's, and the score is its share of them.
 
 Texts without letters, null texts among them, are ``und`` with score 0. Rows
 without a language teach nothing; if none has one, every text is ``und``. An
-empty table gives an empty result.
+empty table gives an empty result. A text longer than a block is labelled block
+by block, and their letters are added up; blocks are smaller the more languages
+there are, so memory does not grow with either. The model takes 256 KB for each
+language.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.labelled_sample import fitting_sample, held_out
-from storeledger.llm.text_arrays import TextBlock, mix, text_slices
+from storeledger.llm.text_arrays import BLOCK_BYTES, TextBlock, mix, text_slices
 from storeledger.sources.tables import read_table
 
 UNKNOWN = "und"
 TRIPLE_BITS = 16
-MAX_LANGUAGES = 400
+LANGUAGES_PER_BLOCK = 8
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.001
 
@@ -123,7 +126,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     counts = (
         sample.select("lang", "text").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n"))
     ).collect()
-    languages = sorted({lang for lang, *_ in counts})[:MAX_LANGUAGES] or [UNKNOWN]
+    languages = sorted({lang for lang, *_ in counts}) or [UNKNOWN]
     number = {lang: i for i, lang in enumerate(languages)}
     triples = np.zeros((1 << TRIPLE_BITS, len(languages)))
     scripts = np.zeros((len(_SCRIPTS), len(languages)))
@@ -132,29 +135,51 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, triples, scripts)
 
 
+def _blocks(text: str, size: int) -> Iterator[str]:
+    """The text in stretches of about ``size`` characters, cut at white space where there is some."""
+    begin = 0
+    while begin < len(text):
+        end = begin + size
+        if end < len(text):
+            end = 1 + max(text.rfind(space, begin, end) for space in " \n\t") or end
+        yield text[begin:end]
+        begin = end
+
+
+def _count_letters(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Letters by language, and the number of language spans, of each text."""
+    block = TextBlock(texts)
+    size, kinds = len(block.counts), len(model.languages)
+    if not len(block.starts):
+        return np.zeros((size, kinds)), np.zeros(size, np.int64)
+    labels = label_words(model.word_scores(block), block.first)
+    owner = block.text_of_word()
+    letters = np.add.reduceat((_IS_LETTER[block.data] & block.inside).astype(np.int64), block.starts)
+    new = np.ones(len(labels), bool)
+    new[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
+    by_language = np.bincount(owner * kinds + labels, letters, size * kinds).reshape(size, kinds)
+    return by_language, np.bincount(owner[new], minlength=size)
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """doc_id, held_out, lang_pred, score and the number of language spans of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(fit_languages(docs))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for part in text_slices(batches):
-            block = TextBlock(part.column("text"))
-            texts, kinds = len(block.counts), len(model.languages)
-            letters, spans = np.zeros((texts, kinds)), np.zeros(texts, np.int64)
-            if len(block.starts):
-                labels = label_words(model.word_scores(block), block.first)
-                owner = block.text_of_word()
-                size = np.add.reduceat((_IS_LETTER[block.data] & block.inside).astype(np.int64), block.starts)
-                letters = np.bincount(owner * kinds + labels, size, texts * kinds).reshape(texts, kinds)
-                new = np.ones(len(labels), bool)
-                new[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
-                spans = np.bincount(owner[new], minlength=texts)
+        limit = BLOCK_BYTES // -(-len(model.languages) // LANGUAGES_PER_BLOCK)
+        for part in text_slices(batches, limit=limit):
+            texts = part.column("text")
+            if part.num_rows == 1 and len(texts[0].as_py() or "") > limit:
+                counted = [_count_letters(model, pa.array([b])) for b in _blocks(texts[0].as_py(), limit)]
+                letters, spans = (sum(parts) for parts in zip(*counted))
+            else:
+                letters, spans = _count_letters(model, texts)
             total = letters.sum(1)
             names = np.array(model.languages, object)[letters.argmax(1)]
-            for i in np.flatnonzero(total < 50).tolist():
-                # Few bytes of letters: look at the characters themselves.
-                if not any(c.isalpha() for c in part.column("text")[i].as_py() or ""):
+            for i, text in enumerate(texts.to_pylist()):
+                # Bytes can't tell letters from the signs and digits of most scripts.
+                if not any(map(str.isalpha, text or "")):
                     names[i], total[i], letters[i] = UNKNOWN, 0, 0
             yield pa.RecordBatch.from_arrays(
                 [

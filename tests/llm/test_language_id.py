@@ -8,6 +8,7 @@ import random
 import numpy as np
 from odd_rows import odd_documents, odd_table
 
+from storeledger.llm import language_id
 from storeledger.llm.language_id import SWITCH_PENALTY, identify_languages, label_words
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ber", "ent"], "cc": ["да", "не", "мо", "ро"]}
@@ -46,3 +47,16 @@ def test_odd_rows(spark):
     unlabelled = [(i, text, None, source, n) for i, text, _, source, n in odd_documents()]
     assert {r.lang_pred for r in identify_languages(odd_table(spark, unlabelled)).collect()} == {"und"}
     assert identify_languages(odd_table(spark, [])).count() == 0
+
+
+def test_long_texts_and_texts_without_letters(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, " ".join(words(rng, lang, 30)), lang, "s", 0) for i, lang in enumerate(sorted(SYLLABLES) * 60)]
+    # Signs and digits whose bytes look like letters.
+    rows += [(900 + i, sign * 60, None, "s", 0) for i, sign in enumerate("。×٣०÷")]
+    rows += [(910, "".join(words(rng, "bb", 900)), None, "s", 0), (911, " ".join(words(rng, "cc", 900) + words(rng, "aa", 300)), None, "s", 0)]
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 2000)
+    got = {r.doc_id: r for r in identify_languages(odd_table(spark, rows)).collect()}
+    assert {(r.lang_pred, r.score) for i, r in got.items() if 900 <= i < 910} == {("und", 0.0)}
+    assert got[910].lang_pred == "bb" and got[911].lang_pred == "cc" and 0.6 < got[911].score < 0.95
+    assert "".join(language_id._blocks("a bc  def\nghijkl m", 4)) == "a bc  def\nghijkl m"
