@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from odd_rows import odd_table, random_words
 
@@ -66,7 +67,44 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    items = [(1, None, None), (2, "", None), (3, "too short", None), (None, "tick tock " * 10, None)]
-    assert found(find_leaks(odd_table(spark), benchmark_table(spark, items))) == {(11, None)}
+    items = [(1, None, None), (2, "", None), (3, "too short", None), (None, "tick tock " * 10, None), (4, "One", None)]
+    assert found(find_leaks(odd_table(spark), benchmark_table(spark, items))) == {(11, None), (3, 4)}
+    assert found(find_leaks(odd_table(spark), benchmark_table(spark, items), shortest=2)) == {(11, None)}
     assert found(find_leaks(odd_table(spark, []), benchmark_table(spark, items))) == set()
     assert found(find_leaks(odd_table(spark), benchmark_table(spark, []))) == set()
+
+
+WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]|[^\s!-/:-@\[-`{-~\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]+")
+
+
+def plain_leak(text, item):
+    """Whether some alignment has a stretch with enough agreeing words, by trying all of them."""
+    doc, words = WORD.findall((text or "").lower()), WORD.findall((item or "").lower())
+    for shift in range(-len(words) + 1, len(doc)):
+        same = [0 <= shift + i < len(doc) and doc[shift + i] == w for i, w in enumerate(words)]
+        for a in range(len(same)):
+            for b in range(a + 1, len(same) + 1):
+                agreeing = sum(same[a:b])
+                if agreeing >= min(len(words), 8) and agreeing >= 0.6 * (b - a):
+                    return True
+    return False
+
+
+def test_short_unspaced_and_shared_phrases_against_all_alignments(spark):
+    rng = random.Random(12)
+    shared = random_words(rng, 9, 5000)
+    han = lambda n: "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(n))
+    texts = [random_words(rng, n, 5000) for n in (1, 2, 3, 5, 7, 8)]
+    texts += [shared + random_words(rng, 6, 5000) for _ in range(6)]
+    items = [(i, " ".join(words), "x") for i, words in enumerate(texts)]
+    items += [(20 + i, han(n), "x") for i, n in enumerate((3, 6, 15, 30))] + [(30, "\u0e01\u0e02\u0e04" * 4, "x")]
+    rows = []
+    for i in range(150):
+        text = items[i % len(items)][1]
+        # Whole, without its last word or character, or as another text of the same kind.
+        text = text if i % 3 == 0 else text[:-1] if i % 3 == 1 else han(20) + " ".join(random_words(rng, 20, 5000))
+        space = "" if i % len(items) >= len(texts) else " "
+        rows.append((i, han(i % 7) + space + text.upper() + space + " ".join(random_words(rng, 9, 5000)), "zh", "s", 0))
+    want = {(i, item) for i, text, *_ in rows for item, words, _ in items if plain_leak(text, words)}
+    assert found(find_leaks(odd_table(spark, rows), benchmark_table(spark, items))) == want
+    assert {item for _, item in want} == {item for item, *_ in items}
