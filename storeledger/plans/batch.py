@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators import articles, audits, exports, messages, offsets, stored, totals
+from storeledger.operators import articles, audits, exports, messages, offsets, privacy, selling, stored, totals
 from storeledger.session import fresh_folder
 from storeledger.sinks.journal import DailyTotalsJournal
 from storeledger.sources.tables import (
@@ -213,6 +213,30 @@ def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return articles.items_bought_together(read_log(spark, folder))
 
 
+def articles_run_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that have probably run out in a store."""
+    return selling.articles_run_out(read_log(spark, folder))
+
+
+def refunds_beyond_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds that give a customer more money back for an article than was paid for it."""
+    return selling.refunds_beyond_purchases(read_log(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str, first_day: str = "2026-12-25") -> DataFrame:
+    """Expected sales of each store on the seven days from ``first_day``."""
+    return selling.sales_forecast(read_log(spark, folder), first_day)
+
+
+def anonymise_old_receipts(
+    spark: SparkSession, folder: str, keep_from: str = "2026-12-01", out: str | None = None
+) -> DataFrame:
+    """The log written anew to ``out``, with no customer in receipts dated before ``keep_from``."""
+    out = out or fresh_folder(spark, "anonymised")
+    privacy.anonymise_old_receipts(read_log(spark, folder), keep_from).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def restate_stored_totals(
     spark: SparkSession, folder: str, first_day: str = "2026-11-01", last_day: str = "2026-11-19"
 ) -> DataFrame:
