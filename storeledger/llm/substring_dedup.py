@@ -242,7 +242,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ranges = (
         repeated_ranges(docs.select(F.xxhash64("doc_id", "text").alias("id"), "text"), window)
         .groupBy("id")
-        .agg(F.collect_list("first").alias("first"), F.collect_list("length").alias("length"))
+        # Repeated rows share an id and have the same ranges: each is kept once.
+        .agg(F.collect_set(F.struct("first", "length")).alias("ranges"))
+        .select("id", "ranges.first", "ranges.length")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,3 +68,10 @@ def test_spreading_common_buckets_changes_nothing(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "_busy_buckets", all_buckets)
     assert removal(odd_table(spark, rows).repartition(5), 10) == plain_removal(rows, 10)
+
+
+def test_ranges_of_repeated_rows_are_kept_once(spark):
+    words = random_words(random.Random(13), 60)
+    rows = [(1, " ".join(words), "en", "s", 0)] * 3000
+    got = remove_repeats(odd_table(spark, rows), 35)
+    assert got.where("n_words = 60 and n_removed = 60 and kept_words = ''").count() == 3000
