@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. UTC keeps reported dates independent of
 # the machine; AQE re-plans joins, coalesces shuffle partitions towards the
-# advisory size (cached data included) and splits skewed join partitions; RocksDB keeps streaming
-# state (running totals, name dedupe) off the JVM heap so it can outgrow memory.
+# advisory size (cached data included) and splits skewed join partitions; RocksDB keeps the
+# state of a caller's own streaming queries off the JVM heap so it can outgrow memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
