@@ -148,6 +148,7 @@ class TotalsJournal:
         """Forget the cached generation; the next call reads it from the sink again."""
         self._generation: dict | None = None
         self._open_batches: int | None = None
+        self._has_floors: bool | None = None
 
     def _current(self) -> dict:
         if self._generation is None:
@@ -279,6 +280,7 @@ class TotalsJournal:
             rows = reduce(DataFrame.unionByName, [self._complete(part, -1) for part in parts])
             # Baseline totals carry no source partition; spread them by key.
             self._append(rows, by=(*self.keys, "topic", "partition"))
+            self._has_floors = None
 
     def reset(self) -> None:
         """Truncate totals and offsets together by starting a new generation."""
@@ -291,8 +293,12 @@ class TotalsJournal:
     def merge_when_due(self) -> None:
         """Merge the open folder, and the snapshots whose level is full, if enough batches were added."""
         if self._open_batches is None:
-            opened = read_parquet_or_empty(self.spark, self._data_path(self._open_folder()), self.schema)
-            self._open_batches = opened.where("batch_id >= 0").select("batch_id").distinct().count()
+            path = self._data_path(self._open_folder())
+            if exists(self.spark, path):
+                opened = self.spark.read.schema(self.schema).parquet(path)
+                self._open_batches = opened.where("batch_id >= 0").select("batch_id").distinct().count()
+            else:
+                self._open_batches = 0
         if self._open_batches < MERGE_BATCHES:
             return
         folders = self._current()["folders"]
@@ -388,21 +394,24 @@ class TotalsJournal:
 
     def unread(self, batch: DataFrame) -> DataFrame:
         """Batch rows of subscribed topics whose offset was not consumed before."""
+        fresh = self._subscribed(batch)
+        if not self.exists():
+            return fresh
         keys = ["topic", "partition"]
         stored = self._subscribed(self.rows().where(~self._is_total()))
-        floors = self._floors(stored).groupBy(*keys).agg(F.max("next_offset").alias("_floor"))
+        # Only ``initialize`` adds floors, so most journals never need this join.
+        if self._has_floors is None:
+            self._has_floors = not self._floors(self.rows()).isEmpty()
+        if self._has_floors:
+            floors = self._floors(stored).groupBy(*keys).agg(F.max("next_offset").alias("_floor"))
+            fresh = fresh.join(floors, keys, "left").where("_floor is null or offset >= _floor")
+        fresh = fresh.withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK))
         ranges = stored.where("first_offset is not null").select(
             *keys,
             F.floor(F.col("first_offset") / OFFSET_BLOCK).alias("_block"),
             F.col("first_offset").alias("_first"),
             F.col("next_offset").alias("_next"),
         )
-        fresh = (
-            self._subscribed(batch)
-            .join(floors, keys, "left")
-            .where(F.col("_floor").isNull() | (F.col("offset") >= F.col("_floor")))
-            .withColumn("_block", F.floor(F.col("offset") / OFFSET_BLOCK))
-        )
         same = reduce(and_, (fresh[k] == ranges[k] for k in [*keys, "_block"]))
         inside = (fresh["offset"] >= ranges["_first"]) & (fresh["offset"] < ranges["_next"])
         return fresh.join(ranges, same & inside, "left_anti").select(*batch.columns)
