@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
+from statistics import fmean, pvariance
 
+import pytest
 from odd_rows import odd_documents, odd_table
 
-from storeledger.llm.quality_rules import judge_quality
+from storeledger.llm.quality_rules import host_rates, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,5 +56,25 @@ def test_a_bad_host_takes_its_documents_along_and_a_small_one_does_not(spark):
     assert kept[2001] and kept[2002] and not kept[2000]
 
 
+def plain_host_rates(judged):
+    """Each host's failures shrunk towards a beta prior fitted by its moments."""
+    n = Counter(host for host, _ in judged if host is not None)
+    failed = Counter(host for host, bad in judged if host is not None and bad)
+    mean = (failed.total() + 0.5) / (n.total() + 1)
+    by_chance = mean * (1 - mean) * fmean(1 / n[host] for host in n)
+    between = max(pvariance([failed[host] / n[host] for host in n]) - by_chance, 1e-4)
+    a_and_b = max(mean * (1 - mean) / between - 1, 1)
+    return {host: (failed[host] + mean * a_and_b) / (n[host] + a_and_b) for host in n}
+
+
+@pytest.mark.parametrize("share_of", [lambda host: 0.2, lambda host: host / 12, lambda host: 0, lambda host: 1])
+def test_host_rates_match_a_plain_beta_prior(spark, share_of):
+    rng = random.Random(3)
+    judged = [(f"h{h}", rng.random() < share_of(h)) for h in range(12) for _ in range(1 + h * h)]
+    judged += [(None, True)] * 50
+    got = host_rates(spark.createDataFrame(judged, "source string, base_failed boolean")).collect()
+    assert {r.source: r.host_rate for r in got} == pytest.approx(plain_host_rates(judged))
+
+
 def test_empty_table(spark):
     assert judge_quality(odd_table(spark, [])).count() == 0
