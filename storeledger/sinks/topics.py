@@ -112,7 +112,9 @@ class TopicPublisher:
                 self._send(number, noted["folder"], slices)
         export = 1 + max(closed, default=0)
         ends = closed[export - 1]["ends"] if closed else self._held_ends()
-        new = checkpointed(receipts.join(self.published().select(*self.key), self.key, "left_anti"))
+        if closed:
+            receipts = receipts.join(self.published().select(*self.key), self.key, "left_anti")
+        new = checkpointed(receipts)
         folder = uuid.uuid4().hex
         path = os.path.join(self.out, "ledger", folder)
         for topic in self.topics:
