@@ -80,11 +80,13 @@ def write_log_files(
     Each (topic, partition)'s offsets are cut into ``slices`` equal ranges,
     written one after another. Within a slice, files hold separate ranges of
     offsets, sorted. ``only_slices`` writes a subset of the slices, so a
-    caller can publish the log in steps.
+    caller can publish the log in steps. Each slice reads ``envelopes`` again
+    instead of keeping a copy of all payloads, so pass a table or a checkpoint.
     """
     env = as_envelopes(envelopes)
-    bounds = env.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    # One row per topic partition, so the messages need no shuffle for it.
+    bounds = F.broadcast(
+        env.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     )
     sliced = env.join(bounds, ["topic", "partition"]).withColumn(
         "_slice",
@@ -92,23 +94,12 @@ def write_log_files(
             (F.col("offset") - F.col("_lo")) * F.lit(slices) / (F.col("_hi") - F.col("_lo") + 1)
         ).cast("int"),
     )
-    chosen = list(range(slices)) if only_slices is None else list(only_slices)
-    # The slicing is a deterministic scan and join, so a cached copy (recomputed
-    # from source if an executor is lost) serves the slice writes.
-    if len(chosen) > 1:
-        sliced = sliced.persist()
-    try:
-        for i in chosen:
-            part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
-            # Ranges of offsets, so several tasks share a large topic partition.
-            files = [files_per_slice] if files_per_slice else []
-            part = part.repartitionByRange(*files, "topic", "partition", "offset")
-            part.sortWithinPartitions("topic", "partition", "offset").write.mode(
-                "append"
-            ).parquet(folder)
-    finally:
-        if len(chosen) > 1:
-            sliced.unpersist()
+    for i in range(slices) if only_slices is None else only_slices:
+        part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
+        # Ranges of offsets, so several tasks share a large topic partition.
+        files = [files_per_slice] if files_per_slice else []
+        part = part.repartitionByRange(*files, "topic", "partition", "offset")
+        part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").parquet(folder)
     return slices
 
 
