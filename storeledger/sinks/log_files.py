@@ -21,6 +21,10 @@ from storeledger.schemas import ENVELOPE
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# Files are split between tasks at row groups. Small ones let all cores read a
+# batch of few files.
+ROW_GROUP_BYTES = 8 << 20
+
 
 def as_envelopes(df: DataFrame) -> DataFrame:
     """Select the envelope columns, adding null ``timestamp``/``key`` when absent."""
@@ -99,7 +103,9 @@ def write_log_files(
         # Ranges of offsets, so several tasks share a large topic partition.
         files = [files_per_slice] if files_per_slice else []
         part = part.repartitionByRange(*files, "topic", "partition", "offset")
-        part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").parquet(folder)
+        part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").option(
+            "parquet.block.size", ROW_GROUP_BYTES
+        ).parquet(folder)
     return slices
 
 
