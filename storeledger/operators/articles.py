@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.json_codec import encode_receipt, items_total
@@ -33,18 +33,32 @@ def encode_receipts(receipts: DataFrame) -> DataFrame:
 def item_sales_totals(log: DataFrame, names_unique: bool = False) -> DataFrame:
     """Units, sales and receipts per article over fully valid messages.
 
-    Lines are first summed per message and article, where the rows of a message
-    already are, so ``receipts`` is a plain count and an article sold very often
-    is aggregated partially on every task.
+    Each receipt also yields one row without amounts for each of its distinct
+    articles, so ``receipts`` is a plain count. What a task holds grows with the
+    number of articles, not with the messages.
     """
-    lines = valid_receipts(log, names_unique).select(*MESSAGE_NAME, F.inline("items"))
-    per_message = lines.groupBy(*MESSAGE_NAME, "item_id").agg(
-        F.sum("quantity").alias("units"), F.sum("total_price_paid").alias("sales")
-    )
-    return per_message.groupBy("item_id").agg(
-        F.sum("units").alias("units"),
-        F.sum("sales").alias("sales"),
-        F.count(F.lit(1)).alias("receipts"),
+
+    def line(article: Column, quantity: Column, price: Column, holds: Column) -> Column:
+        return F.struct(
+            article.alias("item_id"),
+            quantity.cast("long").alias("quantity"),
+            price.cast("double").alias("price"),
+            holds.cast("long").alias("receipt"),
+        )
+
+    none = F.lit(None)
+    sold = F.transform("items", lambda i: line(i["item_id"], i["quantity"], i["total_price_paid"], none))
+    articles = F.array_distinct(F.transform("items", lambda i: i["item_id"]))
+    held = F.transform(articles, lambda article: line(article, none, none, F.lit(1)))
+    return (
+        valid_receipts(log, names_unique)
+        .select(F.inline(F.concat(sold, held)))
+        .groupBy("item_id")
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum("price").alias("sales"),
+            F.count("receipt").alias("receipts"),
+        )
     )
 
 

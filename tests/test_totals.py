@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ import brute_force as bf
 from helpers import assert_keyed_close, data_dir, keyed
 from storeledger.operators import articles, messages, totals
 from storeledger.plans import batch
+from storeledger.schemas import ENVELOPE
 from storeledger.sources.tables import read_log, read_stored_offsets, read_stored_totals
 
 SCALES = ["sf0.01", "odd"]
@@ -215,3 +217,23 @@ def test_restated_days_hold_what_was_consumed(spark, scale):
     want |= {k: v for k, v in bf.daily_totals(consumed).items() if first <= k[1] <= last}
     got = batch.restate_stored_totals(spark, folder)
     assert_keyed_close(keyed(got.collect(), ["store_id", "date"], ["total_sales_price"]), want)
+
+
+def test_article_totals_are_grouped_by_article_alone(spark):
+    # Made-up receipts: the first holds an article twice.
+    items = [[(7, 2, 1.5), (8, 1, 4.0), (7, 1, 2.5)], [(7, 1, 1.0)]]
+    values = [
+        json.dumps(
+            {"store_id": 1, "customer_id": 1, "receipt_id": i,
+             "items": [{"item_id": a, "quantity": q, "total_price_paid": p} for a, q, p in lines]}
+        ).encode()
+        for i, lines in enumerate(items)
+    ]
+    when = dt.datetime(2026, 11, 2)
+    log = spark.createDataFrame([("t", 0, i, when, None, v) for i, v in enumerate([*values, values[0]])], ENVELOPE)
+    log = log.union(log.where("offset = 0"))
+    got = articles.item_sales_totals(log)
+    assert sorted(map(tuple, got.collect())) == [(7, 7, 9.0, 3), (8, 2, 8.0, 2)]
+    # Groups of a message and an article would be as many as the lines sold.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[[^]]*offset[^]]*item_id", plan)
