@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.operators.articles import WALK_IN_CUSTOMER
-from storeledger.operators.messages import usable_receipts, valid_receipts
+from storeledger.operators.messages import keep_messages, parse_messages, usable_receipts, valid_receipts
 from storeledger.schemas import MESSAGE_NAME
 from storeledger.session import checkpointed
 
@@ -22,6 +22,24 @@ PAST_DAYS = 28
 HALF_A_CENT = 0.005
 
 
+def articles_sold(log: DataFrame) -> DataFrame:
+    """store_id, date, time ``at`` in microseconds and the articles sold, once each, of every fully valid message.
+
+    Lines are reduced to their articles before copies of a message meet, as that
+    sorts the whole log.
+    """
+    sold = F.filter("items", lambda i: (i["quantity"] > 0) & (i["total_price_paid"] > 0))
+    receipts = parse_messages(log, "full").select(
+        *MESSAGE_NAME,
+        "reason",
+        "store_id",
+        "date",
+        F.unix_micros("timestamp").alias("at"),
+        F.array_distinct(F.transform(sold, lambda i: i["item_id"])).alias("articles"),
+    )
+    return keep_messages(receipts, "ok").select("store_id", "date", "at", "articles")
+
+
 def articles_run_out(log: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
     """Articles a store sold at least ``min_sales`` times, silent for longer than ever before.
 
@@ -29,10 +47,8 @@ def articles_run_out(log: DataFrame, min_sales: int = MIN_SALES) -> DataFrame:
     quantity and price; equal times are one sale. Silence lasts from the last
     sale to the store's latest receipt.
     """
-    receipts = checkpointed(valid_receipts(log).select("store_id", "date", F.unix_micros("timestamp").alias("at"), "items"))
-    sold = F.filter("items", lambda i: (i["quantity"] > 0) & (i["total_price_paid"] > 0))
-    articles = F.array_distinct(F.transform(sold, lambda i: i["item_id"]))
-    sales = receipts.select("store_id", "date", "at", F.explode(articles).alias("item_id"))
+    receipts = checkpointed(articles_sold(log))
+    sales = receipts.select("store_id", "date", "at", F.explode("articles").alias("item_id"))
     article = ["store_id", "item_id"]
     pause = F.col("at") - F.lag("at").over(Window.partitionBy(*article, "date").orderBy("at"))
     days = (

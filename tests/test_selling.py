@@ -10,7 +10,7 @@ import pytest
 
 import brute_force as bf
 from helpers import assert_keyed_close, data_dir, keyed
-from storeledger.operators import totals
+from storeledger.operators import selling, totals
 from storeledger.operators.privacy import anonymise_old_receipts
 from storeledger.operators.selling import articles_run_out, refunds_beyond_purchases, sales_forecast
 from storeledger.sources.tables import read_log
@@ -46,6 +46,16 @@ def test_articles_run_out(log, min_sales):
     assert keyed(articles_run_out(table, min_sales).collect(), ["store_id", "item_id"], columns) == want
 
 
+def test_copies_of_a_receipt_meet_without_their_prices(log, monkeypatch):
+    kept = []
+    monkeypatch.setattr(selling, "checkpointed", lambda df: kept.append(df) or df)
+    articles_run_out(log[0])
+    # Copies meet in an aggregate; whole lines in it would make each task sort most of the log.
+    plan = kept[0]._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "articles" in grouped and "items" not in grouped
+
+
 def test_refunds_beyond_purchases(log):
     table, rows = log
     nets = defaultdict(list)
