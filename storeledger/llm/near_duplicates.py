@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.llm.hot_groups import spread_join
@@ -152,29 +152,41 @@ def _still_apart(postings: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """set_id and class (its smallest set_id) of every set with a link; links has ``a`` and ``b``."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().transform(checkpointed)
-    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("set_id"), F.least("a", "b").alias("class")
-    ).transform(checkpointed)
+    """set_id and class (its smallest set_id) of every linked set but the smallest itself; links has ``a`` and ``b``.
+
+    Each round hangs the neighbours of every set under the smallest of them,
+    until every class is a star. A round is one job of two shuffles, so that the
+    driver has few tasks to keep account of.
+    """
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("set_id"), F.least("a", "b").alias("class"))
+    of_middle, of_set = Window.partitionBy("middle"), Window.partitionBy("set_id")
     while True:
-        near = (
-            both.join(labels.withColumnRenamed("set_id", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("class").alias("near"))
-            .withColumnRenamed("a", "set_id")
+        news = Observation()
+        both = stars.select(F.col("class").alias("middle"), "set_id").union(stars.select("set_id", "class"))
+        lowered = (
+            both.withColumn("class", F.least("middle", F.min("set_id").over(of_middle)))
+            .where("set_id > middle")
+            .select("set_id", "class", (F.col("class") != F.col("middle")).alias("moved"))
+        )
+        smallest = F.col("smallest")
+        stars = (
+            lowered.select("set_id", "class", F.min("class").over(of_set).alias("smallest"), F.max("moved").over(of_set).alias("moved"))
+            .distinct()
+            .select(
+                F.when(F.col("class") == smallest, F.col("set_id")).otherwise(F.col("class")).alias("set_id"),
+                smallest.alias("class"),
+                (F.col("moved") | (F.col("class") != smallest)).alias("moved"),
+            )
+            .observe(news, F.max("moved").alias("moved"))
+            .drop("moved")
+            .transform(checkpointed)
         )
-        lower = labels.join(near, "set_id").select("set_id", F.col("class").alias("old"), F.least("class", "near").alias("class"))
-        parents = labels.select(F.col("set_id").alias("class"), F.col("class").alias("parent"))
-        labels = lower.join(parents, "class").select("set_id", "old", F.least("class", "parent").alias("class")).transform(checkpointed)
-        done = labels.where("old != class").isEmpty()
-        labels = labels.drop("old")
-        if done:
-            return labels
+        if not news.get["moved"]:
+            return stars
 
 
 def _new_links(group: pa.Table) -> pa.Table:
-    """Enough links between sets of different classes to join all classes that belong together.
+    """Enough links between classes to join all that belong together.
 
     The group has set_id, class and shingles. Each set is compared with all
     others at once, through the lists of sets that hold each of its shingles.
@@ -195,27 +207,28 @@ def _new_links(group: pa.Table) -> pa.Table:
             if label[other] != label[one]:
                 label[label == label[other]] = label[one]
                 links.append((one, other))
-    ids = group["set_id"].to_numpy()
+    classes = group["class"].to_numpy()
     one, other = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": ids[one], "b": ids[other]})
+    return pa.table({"a": classes[one], "b": classes[other]})
 
 
 def _compared_in_blocks(met: DataFrame, full: DataFrame) -> DataFrame:
-    """Links between the sets that share a posting but no class; met has posting, set_id, class and a.
+    """Links between the classes of sets that share a posting; met has posting, set_id, class and a.
 
     Sets that can be linked, directly or through others, form a group. A group
     is cut into blocks of about ``BLOCK_SETS``, and each two of its blocks are
     compared in one task, so no task holds a whole group and no pair becomes a row.
     """
-    around = met.select("a", F.col("set_id").alias("b")).where("a != b").distinct()
-    groups = connected(around).withColumnRenamed("class", "group")
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    groups = connected(met.select("a", F.col("set_id").alias("b"))).withColumnRenamed("class", "group")
+    # The smallest set of each group is not among its rows.
+    blocks = groups.groupBy("group").agg(F.ceil((F.count("*") + 1) / BLOCK_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     return checkpointed(
         met.select("set_id", "class")
         .distinct()
         .join(full, "set_id")
-        .join(groups, "set_id")
+        .join(groups, "set_id", "left")
+        .withColumn("group", F.coalesce("group", "set_id"))
         .join(blocks, "group")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -242,7 +255,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """set_id and class of every set that overlaps enough with another.
+    """set_id and class of every set that overlaps enough with another, but the one that names the class.
 
     ``sets`` has set_id and signature, ``texts`` one text or more for each set_id.
     """
@@ -258,8 +271,9 @@ def link_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     classes = connected(links)
     left = _still_apart(postings, classes).select("set_id").distinct()
     met = _still_apart(rare_shingles(full.join(left, "set_id", "left_semi")), classes)
-    rest = _compared_in_blocks(met, full)
-    return connected(links.union(rest))
+    joined = connected(_compared_in_blocks(met, full))
+    wider = joined.select(F.col("set_id").alias("class"), F.col("class").alias("wider"))
+    return classes.join(wider, "class", "left").select("set_id", F.coalesce("wider", "class").alias("class")).union(joined)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

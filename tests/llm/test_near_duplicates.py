@@ -9,7 +9,7 @@ import pytest
 from odd_rows import odd_documents, odd_table, random_words
 
 from storeledger.llm import near_duplicates as near_duplicates_module
-from storeledger.llm.near_duplicates import near_duplicates
+from storeledger.llm.near_duplicates import connected, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,3 +82,19 @@ def test_rows_without_ids(spark):
     rows = [(None, "no id here at all today", "en", "s", 0), (None, "", "en", "s", 0), (5, "x y", "en", "s", 0), (5, "x y", "en", "s", 0)]
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(odd_table(spark, rows)).collect())
     assert got == [("5", "5", True), ("5", "5", True), ("None", "None", True), ("None", "None", True)]
+
+
+def test_classes_of_linked_sets_take_few_jobs(spark):
+    # A chain, a star around its largest set, links named twice, and a set linked with itself.
+    links = [(i, i + 1) for i in range(100, 116)] + [(300, i) for i in range(200, 230)] + [(201, 300), (7, 7)]
+    table = spark.createDataFrame(links, "a long, b long")
+    spark.sparkContext.setJobGroup("classes", "classes of linked sets")
+    try:
+        got = connected(table)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("classes"))
+    classes = {r["set_id"]: r["class"] for r in got.collect() if r["set_id"] != r["class"]}
+    assert classes == {i: 100 for i in range(101, 117)} | {i: 200 for i in [*range(201, 230), 300]}
+    assert jobs <= 24
+    assert connected(table.limit(0)).count() == 0
