@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.schemas import ENVELOPE
+from storeledger.session import session_setting
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -25,6 +26,10 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 # batch of few files.
 ROW_GROUP_BYTES = 8 << 20
 
+# Shuffled bytes that make one file. Every batch of a stream has a fixed cost, so
+# the number of files follows the size of the log and not the number of cores.
+FILE_BYTES = 128 << 20
+
 
 def as_envelopes(df: DataFrame) -> DataFrame:
     """Select the envelope columns, adding null ``timestamp``/``key`` when absent."""
@@ -82,8 +87,8 @@ def write_log_files(
     """Append envelopes to a topic folder in offset order; returns the number of slices.
 
     Each (topic, partition)'s offsets are cut into ``slices`` equal ranges,
-    written one after another. Within a slice, files hold separate ranges of
-    offsets, sorted. ``only_slices`` writes a subset of the slices, so a
+    written one after another. Within a slice, files of about ``FILE_BYTES`` hold
+    separate ranges of offsets, sorted. ``only_slices`` writes a subset of the slices, so a
     caller can publish the log in steps. Each slice reads ``envelopes`` again
     instead of keeping a copy of all payloads, so pass a table or a checkpoint.
     """
@@ -98,14 +103,19 @@ def write_log_files(
             (F.col("offset") - F.col("_lo")) * F.lit(slices) / (F.col("_hi") - F.col("_lo") + 1)
         ).cast("int"),
     )
-    for i in range(slices) if only_slices is None else only_slices:
-        part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
-        # Ranges of offsets, so several tasks share a large topic partition.
-        files = [files_per_slice] if files_per_slice else []
-        part = part.repartitionByRange(*files, "topic", "partition", "offset")
-        part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").option(
-            "parquet.block.size", ROW_GROUP_BYTES
-        ).parquet(folder)
+    spark = env.sparkSession
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(FILE_BYTES)),
+    ):
+        for i in range(slices) if only_slices is None else only_slices:
+            part = sliced.where(F.col("_slice") == i).select(*ENVELOPE_COLUMNS)
+            # Ranges of offsets, so several tasks share a large topic partition.
+            files = [files_per_slice] if files_per_slice else []
+            part = part.repartitionByRange(*files, "topic", "partition", "offset")
+            part.sortWithinPartitions("topic", "partition", "offset").write.mode("append").option(
+                "parquet.block.size", ROW_GROUP_BYTES
+            ).parquet(folder)
     return slices
 
 
